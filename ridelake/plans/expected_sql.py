@@ -12,7 +12,47 @@ from pathlib import Path
 _PACKAGE = Path(__file__).resolve().parent.parent
 
 # Query name -> SQL file, relative to the package folder.
-SQL_FILES: dict[str, str] = {}
+SQL_FILES: dict[str, str] = {
+    "arrival_rate_per_minute": "operators/sql/arrival_rate_per_minute.sql",
+    "batch_sizes": "operators/sql/batch_sizes.sql",
+    "city_metrics": "operators/sql/city_metrics.sql",
+    "city_metrics_as_of_batch": "operators/sql/city_metrics_as_of_batch.sql",
+    "city_name_variants": "operators/sql/city_name_variants.sql",
+    "cluster_rides_by_time": "operators/sql/cluster_rides_by_time.sql",
+    "daily_active_drivers": "operators/sql/daily_active_drivers.sql",
+    "dedup_exact_rides": "operators/sql/dedup_exact_rides.sql",
+    "derive_end_time": "operators/sql/derive_end_time.sql",
+    "driver_metrics": "operators/sql/driver_metrics.sql",
+    "drop_null_payloads": "operators/sql/drop_null_payloads.sql",
+    "duplicate_ride_ids": "operators/sql/duplicate_ride_ids.sql",
+    "enrich_rides": "operators/sql/enrich_rides.sql",
+    "filter_rides_by_dimension": "operators/sql/filter_rides_by_dimension.sql",
+    "filter_rides_by_metric_range": "operators/sql/filter_rides_by_metric_range.sql",
+    "filter_rides_by_time": "operators/sql/filter_rides_by_time.sql",
+    "hourly_patterns": "operators/sql/hourly_patterns.sql",
+    "lookup_ride_by_id": "operators/sql/lookup_ride_by_id.sql",
+    "metrics_over_time": "operators/sql/metrics_over_time.sql",
+    "monthly_city_metrics": "operators/sql/monthly_city_metrics.sql",
+    "null_aware_ride_counts": "operators/sql/null_aware_ride_counts.sql",
+    "partition_offsets_summary": "operators/sql/partition_offsets_summary.sql",
+    "recent_city_metrics": "operators/sql/recent_city_metrics.sql",
+    "retain_recent_rides": "operators/sql/retain_recent_rides.sql",
+    "ride_times_epoch_ms": "operators/sql/ride_times_epoch_ms.sql",
+    "ride_type_metrics": "operators/sql/ride_type_metrics.sql",
+    "ride_type_mix_by_city": "operators/sql/ride_type_mix_by_city.sql",
+    "rider_metrics": "operators/sql/rider_metrics.sql",
+    "rides_as_of_batch": "operators/sql/rides_as_of_batch.sql",
+    "scan_ride_table": "operators/sql/scan_ride_table.sql",
+    "search_ride_id_tokens": "operators/sql/search_ride_id_tokens.sql",
+    "slice_ride_metrics": "operators/sql/slice_ride_metrics.sql",
+    "top_drivers_by_rides": "operators/sql/top_drivers_by_rides.sql",
+    "weekday_hour_patterns": "operators/sql/weekday_hour_patterns.sql",
+    "adhoc_ride_sql": "plans/sql/adhoc_ride_sql.sql",
+    "refresh_ride_metrics": "plans/sql/refresh_ride_metrics.sql",
+    "replay_rides_to_topic": "plans/sql/replay_rides_to_topic.sql",
+    "ride_topic_from_earliest": "plans/sql/ride_topic_from_earliest.sql",
+    "ride_topic_from_latest": "plans/sql/ride_topic_from_latest.sql",
+}
 
 
 def expected_sql() -> dict[str, str]:
