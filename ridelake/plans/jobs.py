@@ -477,3 +477,65 @@ def adhoc_ride_sql(
 
     names = ("bronze_rides", "ride_messages", "lifecycle_messages")
     return run_sql(spark, {n: table_path(data_dir, n) for n in names}, query)
+
+
+# --- Avro ---------------------------------------------------------------------
+
+
+def decode_ride_avro_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Avro message decoded as a bare ride record, NULL fields when it is not one.
+
+    Undecoded messages are also written, with their envelope and error, to a
+    dead-letter table.
+    """
+    from pyspark import StorageLevel
+
+    from ridelake.streaming.avro_ingest import decode_avro_messages
+
+    msgs = messages(spark, data_dir, "avro_ride_messages")
+    decoded = decode_avro_messages(msgs, "bare").persist(StorageLevel.MEMORY_AND_DISK)
+    dead = f"{new_work_dir(spark, 'avro_dead_letters')}/dead_letters"
+    decoded.where(~F.col("accepted")).select(*ENVELOPE_COLUMNS, "error").write.parquet(dead)
+    return decoded.select("partition", "offset", F.col("accepted").alias("decoded"), *RIDE_COLUMNS)
+
+
+def decode_avro_containers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every container-framed Avro message.
+
+    Containers that cannot be read yield no rows; they are written with
+    their error to a report table.
+    """
+    from pyspark import StorageLevel
+
+    from ridelake.functions.avro_codec import is_container
+    from ridelake.streaming.avro_ingest import decode_avro_messages
+
+    msgs = messages(spark, data_dir, "avro_ride_messages").where(is_container(F.col("value")))
+    decoded = decode_avro_messages(msgs, "container").persist(StorageLevel.MEMORY_AND_DISK)
+    report = f"{new_work_dir(spark, 'avro_containers')}/unreadable"
+    decoded.where(~F.col("accepted")).select("partition", "offset", "error").write.parquet(report)
+    return decoded.where("accepted").select(
+        "partition", "offset", F.col("record_index").cast("int").alias("record_index"), *RIDE_COLUMNS
+    )
+
+
+def ingest_ride_avro(
+    spark: SparkSession, data_dir: str, first_start: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC)
+) -> DataFrame:
+    """Stream the Avro topic from the positions held at the first start; rides read back."""
+    from ridelake.streaming.avro_ingest import AvroIngestPaths, start_avro_ingest
+
+    root = new_work_dir(spark, "avro_ingest")
+    paths = AvroIngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
+    q = start_avro_ingest(spark, table_path(data_dir, "avro_ride_messages"), paths, first_start, trigger=None)
+    q.awaitTermination()
+    return spark.read.parquet(paths.table).select(*RIDE_COLUMNS)
+
+
+def publish_rides_avro(spark: SparkSession, data_dir: str, topic: str = "ride-events-avro") -> DataFrame:
+    """Every complete ride as a bare Avro record on an offline topic; the topic read back."""
+    from ridelake.plans.publish import publish_avro
+
+    out = f"{new_work_dir(spark, 'publish_avro')}/topic"
+    publish_avro(rides(spark, data_dir), out, topic)
+    return topics.read_topic(spark, out).select("key", "value", "topic")

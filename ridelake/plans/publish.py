@@ -45,3 +45,28 @@ def publish_stream(messages: DataFrame, path: str, topic: str, checkpoint: str,
         .trigger(**trigger_options(trigger))
         .start()
     )
+
+
+def publish_avro(rides: DataFrame, path: str, topic: str, framing: str = "bare", num_partitions: int = 8) -> int:
+    """Publish every complete ride as Avro; return how many rows could not be encoded.
+
+    A ride with a NULL field cannot be encoded (no Avro field is nullable).
+    Such rows are counted by an observed metric of the same write, so no
+    second pass over the rides is needed, and the count is logged.
+    """
+    import logging
+
+    from pyspark.sql import Observation
+
+    from ridelake.functions.avro_codec import complete_ride, encode_rides
+
+    seen = Observation("avro_publish")
+    observed = rides.observe(seen, F.count_if(~complete_ride()).alias("not_encodable"))
+    messages = observed.where(complete_ride()).select(
+        F.lit(None).cast("binary").alias("key"), encode_rides(framing).alias("value")
+    )
+    write_topic(messages, path, topic, num_partitions=num_partitions)
+    skipped = int(seen.get.get("not_encodable", 0))
+    if skipped:
+        logging.getLogger(__name__).warning("%d rides with NULL fields were not published to %s", skipped, topic)
+    return skipped
