@@ -485,17 +485,16 @@ def adhoc_ride_sql(
 def decode_ride_avro_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Avro message decoded as a bare ride record, NULL fields when it is not one.
 
-    Undecoded messages are also written, with their envelope and error, to a
-    dead-letter table.
+    The Python decode runs once: its result is written to a table in the
+    shared checkpoint folder, from which undecoded messages (envelope and
+    error) go to a dead-letter table and the answer is read.
     """
-    from pyspark import StorageLevel
-
     from ridelake.streaming.avro_ingest import decode_avro_messages
 
-    msgs = messages(spark, data_dir, "avro_ride_messages")
-    decoded = decode_avro_messages(msgs, "bare").persist(StorageLevel.MEMORY_AND_DISK)
-    dead = f"{new_work_dir(spark, 'avro_dead_letters')}/dead_letters"
-    decoded.where(~F.col("accepted")).select(*ENVELOPE_COLUMNS, "error").write.parquet(dead)
+    root = new_work_dir(spark, "avro_permissive")
+    decode_avro_messages(messages(spark, data_dir, "avro_ride_messages"), "bare").write.parquet(f"{root}/decoded")
+    decoded = spark.read.parquet(f"{root}/decoded")
+    decoded.where(~F.col("accepted")).select(*ENVELOPE_COLUMNS, "error").write.parquet(f"{root}/dead_letters")
     return decoded.select("partition", "offset", F.col("accepted").alias("decoded"), *RIDE_COLUMNS)
 
 
@@ -503,17 +502,16 @@ def decode_avro_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every container-framed Avro message.
 
     Containers that cannot be read yield no rows; they are written with
-    their error to a report table.
+    their error to a report table beside the decoded records.
     """
-    from pyspark import StorageLevel
-
     from ridelake.functions.avro_codec import is_container
     from ridelake.streaming.avro_ingest import decode_avro_messages
 
+    root = new_work_dir(spark, "avro_containers")
     msgs = messages(spark, data_dir, "avro_ride_messages").where(is_container(F.col("value")))
-    decoded = decode_avro_messages(msgs, "container").persist(StorageLevel.MEMORY_AND_DISK)
-    report = f"{new_work_dir(spark, 'avro_containers')}/unreadable"
-    decoded.where(~F.col("accepted")).select("partition", "offset", "error").write.parquet(report)
+    decode_avro_messages(msgs, "container").write.parquet(f"{root}/decoded")
+    decoded = spark.read.parquet(f"{root}/decoded")
+    decoded.where(~F.col("accepted")).select("partition", "offset", "error").write.parquet(f"{root}/unreadable")
     return decoded.where("accepted").select(
         "partition", "offset", F.col("record_index").cast("int").alias("record_index"), *RIDE_COLUMNS
     )
