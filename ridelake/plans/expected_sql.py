@@ -20,6 +20,7 @@ SQL_FILES: dict[str, str] = {
     "city_name_variants": "operators/sql/city_name_variants.sql",
     "cluster_rides_by_time": "operators/sql/cluster_rides_by_time.sql",
     "daily_active_drivers": "operators/sql/daily_active_drivers.sql",
+    "dead_letter_daily_counts": "operators/sql/dead_letter_daily_counts.sql",
     "dedup_exact_rides": "operators/sql/dedup_exact_rides.sql",
     "derive_end_time": "operators/sql/derive_end_time.sql",
     "driver_metrics": "operators/sql/driver_metrics.sql",
@@ -30,12 +31,14 @@ SQL_FILES: dict[str, str] = {
     "filter_rides_by_metric_range": "operators/sql/filter_rides_by_metric_range.sql",
     "filter_rides_by_time": "operators/sql/filter_rides_by_time.sql",
     "hourly_patterns": "operators/sql/hourly_patterns.sql",
+    "late_arrivals": "operators/sql/late_arrivals.sql",
     "lookup_ride_by_id": "operators/sql/lookup_ride_by_id.sql",
     "metrics_over_time": "operators/sql/metrics_over_time.sql",
     "monthly_city_metrics": "operators/sql/monthly_city_metrics.sql",
     "null_aware_ride_counts": "operators/sql/null_aware_ride_counts.sql",
     "partition_offsets_summary": "operators/sql/partition_offsets_summary.sql",
     "recent_city_metrics": "operators/sql/recent_city_metrics.sql",
+    "reconcile_ingest_counts": "operators/sql/reconcile_ingest_counts.sql",
     "retain_recent_rides": "operators/sql/retain_recent_rides.sql",
     "ride_times_epoch_ms": "operators/sql/ride_times_epoch_ms.sql",
     "ride_type_metrics": "operators/sql/ride_type_metrics.sql",
@@ -45,15 +48,40 @@ SQL_FILES: dict[str, str] = {
     "scan_ride_table": "operators/sql/scan_ride_table.sql",
     "search_ride_id_tokens": "operators/sql/search_ride_id_tokens.sql",
     "slice_ride_metrics": "operators/sql/slice_ride_metrics.sql",
+    "stamp_ingestion_time": "operators/sql/stamp_ingestion_time.sql",
     "top_drivers_by_rides": "operators/sql/top_drivers_by_rides.sql",
+    "unknown_payload_fields": "operators/sql/unknown_payload_fields.sql",
     "weekday_hour_patterns": "operators/sql/weekday_hour_patterns.sql",
     "adhoc_ride_sql": "plans/sql/adhoc_ride_sql.sql",
+    "ingest_and_refresh": "plans/sql/ingest_and_refresh.sql",
     "refresh_ride_metrics": "plans/sql/refresh_ride_metrics.sql",
     "replay_rides_to_topic": "plans/sql/replay_rides_to_topic.sql",
     "ride_topic_from_earliest": "plans/sql/ride_topic_from_earliest.sql",
     "ride_topic_from_latest": "plans/sql/ride_topic_from_latest.sql",
+    "ingest_lifecycle_json": "streaming/sql/ingest_lifecycle_json.sql",
+    "ingest_ride_json": "streaming/sql/ingest_ride_json.sql",
+    "live_city_metrics": "streaming/sql/live_city_metrics.sql",
+    "live_driver_metrics": "streaming/sql/live_driver_metrics.sql",
+    "live_hourly_patterns": "streaming/sql/live_hourly_patterns.sql",
+    "quarantine_ride_messages": "streaming/sql/quarantine_ride_messages.sql",
+    "windowed_rides_per_city": "streaming/sql/windowed_rides_per_city.sql",
+    "decode_lifecycle_dynamic": "functions/sql/decode_lifecycle_dynamic.sql",
+    "lifecycle_type_counts": "functions/sql/lifecycle_type_counts.sql",
 }
 
 
+# Shared common table expressions, substituted where a file names them in braces.
+SHARED_CTES: dict[str, str] = {
+    "decoded_ride_messages": "functions/sql/decoded_ride_messages.sql",
+    "decoded_lifecycle_messages": "functions/sql/decoded_lifecycle_messages.sql",
+}
+
+
+def _expand(sql: str) -> str:
+    for name, rel in SHARED_CTES.items():
+        sql = sql.replace("{" + name + "}", (_PACKAGE / rel).read_text())
+    return sql
+
+
 def expected_sql() -> dict[str, str]:
-    return {name: (_PACKAGE / rel).read_text() for name, rel in SQL_FILES.items()}
+    return {name: _expand((_PACKAGE / rel).read_text()) for name, rel in SQL_FILES.items()}

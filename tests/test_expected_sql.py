@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from ridelake.plans import jobs
@@ -12,7 +14,9 @@ ORDERED = {"hourly_patterns", "top_drivers_by_rides"}
 CASES = sorted(expected_sql().items())
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql", CASES, ids=[n for n, _ in CASES])
-def test_matches_expected_sql(spark, sf001, name, sql):
+def test_matches_expected_sql(spark, data_root, folder, name, sql):
+    data_dir = os.path.join(data_root, folder)
     job = getattr(jobs, name)
-    assert_same_rows(job(spark, sf001), sf001, sql, ordered=name in ORDERED)
+    assert_same_rows(job(spark, data_dir), data_dir, sql, ordered=name in ORDERED)
