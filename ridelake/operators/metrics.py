@@ -217,3 +217,68 @@ def approx_fare_quantiles_by_city(rides: DataFrame, accuracy: int = 10000) -> Da
         .agg(q.alias("_q"))
         .select("city", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
     )
+
+
+def tip_metrics_by_city(rides: DataFrame) -> DataFrame:
+    """Per city: rides, rides with a positive tip, mean tip and tips as a share of fares.
+
+    ``tip_share`` is total tips over total fares across rows carrying both.
+    """
+    both = F.col("tip_usd").isNotNull() & F.col("fare_usd").isNotNull()
+    return rides.groupBy("city").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count_if(F.col("tip_usd") > 0).alias("tipped_rides"),
+        _mean("tip_usd").alias("avg_tip"),
+        (
+            F.sum(F.when(both, F.col("tip_usd").cast("double")))
+            / F.sum(F.when(both, F.col("fare_usd").cast("double")))
+        ).alias("tip_share"),
+    )
+
+
+def driver_daily_earnings(rides: DataFrame) -> DataFrame:
+    """Per driver and UTC start day: rides, fares, tips and minutes driven."""
+    return (
+        rides.select(
+            "driver_id", ride_date("start_time").alias("ride_date"), "fare_usd", "tip_usd", "duration_minutes"
+        )
+        .groupBy("driver_id", "ride_date")
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.sum(F.col("fare_usd").cast("double")).alias("fare_total"),
+            F.sum(F.col("tip_usd").cast("double")).alias("tip_total"),
+            F.sum(F.col("duration_minutes").cast("long")).alias("minutes_driven"),
+        )
+    )
+
+
+def canonical_city_metrics(rides: DataFrame) -> DataFrame:
+    """City metrics with spelling variants merged under their canonical form.
+
+    Rides are first reduced to sums per stored spelling (a hash aggregate
+    with a partial step), so the Python step that computes canonical forms
+    sees only distinct spellings, and the merge re-aggregates those few
+    rows. No join back to the rides is needed.
+    """
+    from ridelake.operators.quality import canonical_city
+
+    per_spelling = rides.groupBy("city").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("fare_usd").cast("double")).alias("fare_sum"),
+        F.count("fare_usd").alias("fare_n"),
+        F.sum(F.col("distance_miles").cast("double")).alias("distance_sum"),
+        F.count("distance_miles").alias("distance_n"),
+        F.sum(F.col("duration_minutes").cast("double")).alias("duration_sum"),
+        F.count("duration_minutes").alias("duration_n"),
+    )
+    return (
+        per_spelling.withColumn("canonical", canonical_city(F.col("city")))
+        .groupBy("canonical")
+        .agg(
+            F.count("city").alias("spellings"),
+            F.sum("n").alias("total_rides"),
+            (F.sum("fare_sum") / F.sum("fare_n")).alias("avg_fare"),
+            (F.sum("distance_sum") / F.sum("distance_n")).alias("avg_distance"),
+            (F.sum("duration_sum") / F.sum("duration_n")).alias("avg_duration"),
+        )
+    )

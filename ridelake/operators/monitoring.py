@@ -127,3 +127,22 @@ def stamp_ingestion_time(messages: DataFrame) -> DataFrame:
     """Accepted rides plus the arrival time as whole epoch milliseconds."""
     decoded = decode_envelopes(messages).where(F.col("_accepted"))
     return decoded.select(*ride_columns_from(), F.unix_millis("timestamp").alias("ingestion_time"))
+
+
+def ingest_latency_by_day(rides: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+    """Per UTC ingestion day: rows, and the lag from ride end to ingestion.
+
+    Lag statistics cover rows with an end time; ``late_rides`` counts lags
+    above ``late_after_seconds``.
+    """
+    lag = (F.unix_micros("ingestion_time") - F.unix_micros("end_time")) / F.lit(1_000_000.0)
+    return (
+        rides.select(F.to_date("ingestion_time").alias("ingest_date"), lag.alias("_lag"))
+        .groupBy("ingest_date")
+        .agg(
+            F.count(F.lit(1)).alias("rides"),
+            F.avg("_lag").alias("avg_lag_seconds"),
+            F.max("_lag").alias("max_lag_seconds"),
+            F.count_if(F.col("_lag") > late_after_seconds).alias("late_rides"),
+        )
+    )

@@ -13,6 +13,10 @@ _PACKAGE = Path(__file__).resolve().parent.parent
 
 # Query name -> SQL file, relative to the package folder.
 SQL_FILES: dict[str, str] = {
+    "tip_metrics_by_city": "operators/sql/tip_metrics_by_city.sql",
+    "driver_daily_earnings": "operators/sql/driver_daily_earnings.sql",
+    "canonical_city_metrics": "operators/sql/canonical_city_metrics.sql",
+    "ingest_latency_by_day": "operators/sql/ingest_latency_by_day.sql",
     "arrival_rate_per_minute": "operators/sql/arrival_rate_per_minute.sql",
     "batch_sizes": "operators/sql/batch_sizes.sql",
     "city_metrics": "operators/sql/city_metrics.sql",

@@ -365,7 +365,7 @@ def ride_topic_from_latest(
     positions = topics.saved_start_positions(
         spark, topics.read_topic(spark, path), first_start, f"{root}/envelopes_checkpoint/start_positions"
     )
-    stream = topics.after_positions(topics.stream_topic(spark, path), positions)
+    stream = topics.stream_after_positions(spark, path, positions)
     q = (
         stream.writeStream.format("parquet").option("path", f"{root}/envelopes")
         .option("checkpointLocation", f"{root}/envelopes_checkpoint").trigger(availableNow=True).start()
@@ -537,3 +537,22 @@ def publish_rides_avro(spark: SparkSession, data_dir: str, topic: str = "ride-ev
     out = f"{new_work_dir(spark, 'publish_avro')}/topic"
     publish_avro(rides(spark, data_dir), out, topic)
     return topics.read_topic(spark, out).select("key", "value", "topic")
+
+
+# --- further ride reports ----------------------------------------------------------
+
+
+def tip_metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.tip_metrics_by_city(rides(spark, data_dir))
+
+
+def driver_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.driver_daily_earnings(rides(spark, data_dir))
+
+
+def canonical_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.canonical_city_metrics(rides(spark, data_dir))
+
+
+def ingest_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monitoring.ingest_latency_by_day(rides(spark, data_dir))

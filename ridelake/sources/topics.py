@@ -132,6 +132,39 @@ def try_read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame |
         return None
 
 
+def kafka_starting_offsets(positions: DataFrame, topic: str, num_partitions: int) -> str:
+    """Kafka ``startingOffsets`` JSON that begins after each saved position.
+
+    ``positions`` has one row per topic partition, so collecting it is
+    bounded by the partition count. Partitions without a position start at
+    their earliest offset (-2).
+    """
+    import json
+
+    saved = {r["partition"]: r["start_offset"] + 1 for r in positions.collect()}
+    return json.dumps({topic: {str(p): saved.get(p, -2) for p in range(num_partitions)}})
+
+
+def stream_after_positions(
+    spark: SparkSession, source: TopicSource | str, positions: DataFrame, max_per_trigger: int | None = None
+) -> DataFrame:
+    """The topic as a stream beginning after each partition's saved position.
+
+    Kafka receives the positions as ``startingOffsets`` (used at the first
+    start only; the checkpoint keeps the position after that). An envelope
+    folder is filtered against them instead.
+    """
+    src = TopicSource(source) if isinstance(source, str) else source
+    if src.fmt == "kafka":
+        topic = src.options["subscribe"]
+        count = int(src.options.get("numPartitions", "0")) or (
+            positions.agg(F.max("partition")).first()[0] + 1 if positions.count() else 1
+        )
+        starting = kafka_starting_offsets(positions, topic, count)
+        return stream_topic(spark, src, max_per_trigger=max_per_trigger, starting=starting)
+    return after_positions(stream_topic(spark, src, max_per_trigger=max_per_trigger), positions)
+
+
 def _next_offsets(spark: SparkSession, path: str) -> DataFrame | None:
     existing = try_read_parquet(spark, path)
     if existing is None:

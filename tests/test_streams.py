@@ -118,3 +118,11 @@ def test_topic_writer_numbers_offsets_per_partition(spark, ride_topic, tmp_path)
 def test_envelopes_stream_through_unchanged(spark, sf001, ride_topic):
     got = jobs.ride_topic_from_earliest(spark, sf001, max_per_trigger=1)
     assert _bag(got) == _bag(topics.read_topic(spark, ride_topic).select(*ENVELOPE_COLUMNS))
+
+
+def test_kafka_offsets_start_after_saved_positions(spark):
+    import json
+
+    positions = spark.createDataFrame([(0, 41), (2, 7)], "partition int, start_offset bigint")
+    got = json.loads(topics.kafka_starting_offsets(positions, "ride-events", 3))
+    assert got == {"ride-events": {"0": 42, "1": -2, "2": 8}}
