@@ -81,16 +81,58 @@ def start_standing_aggregate(
     return writer.start()
 
 
+def _snapshots(path: str) -> str:
+    return f"{path}_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    from pyspark.errors import AnalysisException
+
+    try:
+        snaps = spark.read.parquet(_snapshots(path))
+        upto = snaps.agg(F.max("_upto")).first()[0]
+    except AnalysisException:
+        return None
+    if upto is None:
+        return None
+    return upto, snaps.where(F.col("_upto") == upto).drop("_upto").withColumn("_batch", F.lit(upto).cast("long"))
+
+
+def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in log.columns if c != "_batch"]
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
+    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def read_standing(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key from a changelog folder.
+    """The newest row per key: the latest snapshot plus the batches after it.
 
     ``max_by`` keeps one candidate per key in each task before the shuffle,
     so a hot key costs no more than a cold one.
     """
     log = spark.read.parquet(path)
-    values = [c for c in log.columns if c != "_batch"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
-    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in values])
+    snap = _latest_snapshot(spark, path)
+    if snap is not None:
+        upto, rows = snap
+        log = log.where(F.col("_batch") > upto).unionByName(rows.select(*log.columns))
+    return _newest(log, keys)
+
+
+def compact_standing(spark: SparkSession, path: str, keys: list[str]) -> int:
+    """Write the standing result as a snapshot covering every batch so far.
+
+    Readers then skip the batch folders the snapshot covers, so reading
+    costs one row per key plus the newer batches, however long the stream
+    has run. Batch folders are left in place; once a snapshot exists, those
+    at or below its ``_upto`` value are no longer read and may be removed.
+    Returns the last batch covered.
+    """
+    upto = spark.read.parquet(path).agg(F.max("_batch")).first()[0]
+    standing = read_standing(spark, path, keys)
+    standing.withColumn("_upto", F.lit(upto).cast("long")).write.mode("append").partitionBy("_upto").parquet(
+        _snapshots(path)
+    )
+    return int(upto)
 
 
 def dedup_by_id_within_watermark(rides: DataFrame, delay: str = "1 hour", key: str = "ride_id") -> DataFrame:

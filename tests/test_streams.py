@@ -126,3 +126,24 @@ def test_kafka_offsets_start_after_saved_positions(spark):
     positions = spark.createDataFrame([(0, 41), (2, 7)], "partition int, start_offset bigint")
     got = json.loads(topics.kafka_starting_offsets(positions, "ride-events", 3))
     assert got == {"ride-events": {"0": 42, "1": -2, "2": 8}}
+
+
+def test_compaction_then_more_batches(spark, ride_topic, tmp_path):
+    aggregate, keys = live.LIVE_AGGREGATES["driver_metrics"]
+    topic, out, cp = str(tmp_path / "topic"), str(tmp_path / "drivers"), str(tmp_path / "cp")
+    msgs = spark.read.parquet(ride_topic)
+    early, late = msgs.where("partition < 4"), msgs.where("partition >= 4")
+    early.repartition(2).write.parquet(topic)
+
+    def run():
+        stream = decode_rides(topics.stream_topic(spark, topic, max_per_trigger=1))
+        live.start_standing_aggregate(aggregate(stream), out, cp).awaitTermination()
+
+    run()
+    upto = live.compact_standing(spark, out, keys)
+    assert _bag(live.read_standing(spark, out, keys)) == _bag(aggregate(decode_rides(topics.read_topic(spark, topic))))
+    late.repartition(2).write.mode("append").parquet(topic)
+    run()
+    assert spark.read.parquet(out).agg(F.max("_batch")).first()[0] > upto
+    want = aggregate(decode_rides(topics.read_topic(spark, topic)))
+    assert _bag(live.read_standing(spark, out, keys)) == _bag(want.select(*live.read_standing(spark, out, keys).columns))
