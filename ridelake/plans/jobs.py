@@ -362,10 +362,7 @@ def ride_topic_from_latest(
     configure(spark)
     root = new_work_dir(spark, "topic_latest")
     path = table_path(data_dir, "ride_messages")
-    positions = topics.saved_start_positions(
-        spark, topics.read_topic(spark, path), first_start, f"{root}/envelopes_checkpoint/start_positions"
-    )
-    stream = topics.stream_after_positions(spark, path, positions)
+    stream = topics.stream_from_first_start(spark, path, first_start, f"{root}/envelopes_checkpoint/start_positions")
     q = (
         stream.writeStream.format("parquet").option("path", f"{root}/envelopes")
         .option("checkpointLocation", f"{root}/envelopes_checkpoint").trigger(availableNow=True).start()

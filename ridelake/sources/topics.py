@@ -132,36 +132,36 @@ def try_read_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame |
         return None
 
 
-def kafka_starting_offsets(positions: DataFrame, topic: str, num_partitions: int) -> str:
-    """Kafka ``startingOffsets`` JSON that begins after each saved position.
-
-    ``positions`` has one row per topic partition, so collecting it is
-    bounded by the partition count. Partitions without a position start at
-    their earliest offset (-2).
-    """
-    import json
-
-    saved = {r["partition"]: r["start_offset"] + 1 for r in positions.collect()}
-    return json.dumps({topic: {str(p): saved.get(p, -2) for p in range(num_partitions)}})
-
-
-def stream_after_positions(
-    spark: SparkSession, source: TopicSource | str, positions: DataFrame, max_per_trigger: int | None = None
+def stream_from_first_start(
+    spark: SparkSession,
+    source: TopicSource | str,
+    first_start,
+    store_path: str,
+    max_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The topic as a stream beginning after each partition's saved position.
+    """The topic as a stream skipping what was present at ``first_start``.
 
-    Kafka receives the positions as ``startingOffsets`` (used at the first
-    start only; the checkpoint keeps the position after that). An envelope
-    folder is filtered against them instead.
+    Kafka finds the first offset after that instant itself
+    (``startingTimestamp``) and keeps the position in the query's
+    checkpoint. An envelope folder has no such index, so the start
+    positions are computed once, saved at ``store_path`` and applied as a
+    filter on every restart.
     """
     src = TopicSource(source) if isinstance(source, str) else source
     if src.fmt == "kafka":
-        topic = src.options["subscribe"]
-        count = int(src.options.get("numPartitions", "0")) or (
-            positions.agg(F.max("partition")).first()[0] + 1 if positions.count() else 1
+        import datetime as dt
+
+        instant = first_start if first_start.tzinfo else first_start.replace(tzinfo=dt.timezone.utc)
+        after_ms = int(instant.timestamp() * 1000) + 1
+        reader = (
+            spark.readStream.format("kafka").options(**src.options)
+            .option("includeHeaders", "true").option("startingTimestamp", str(after_ms))
+            .option("startingOffsetsByTimestampStrategy", "latest")
         )
-        starting = kafka_starting_offsets(positions, topic, count)
-        return stream_topic(spark, src, max_per_trigger=max_per_trigger, starting=starting)
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        return reader.load().select(*ENVELOPE_COLUMNS)
+    positions = saved_start_positions(spark, read_topic(spark, src), first_start, store_path)
     return after_positions(stream_topic(spark, src, max_per_trigger=max_per_trigger), positions)
 
 

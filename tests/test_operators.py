@@ -258,7 +258,6 @@ def test_clustered_layout(spark, bronze, tmp_path):
 
 def test_publish_json_law(spark, sf001):
     from ridelake.functions.json_codec import decode_rides
-    from ridelake.sources.topics import read_topic
 
     published = jobs.publish_rides_json(spark, sf001)
     assert published.where(F.col("key").isNotNull()).count() == 0

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.json_codec import decode_rides, rejected_messages
-from ridelake.operators import metrics
 from ridelake.plans import jobs
 from ridelake.schemas import ENVELOPE_COLUMNS, RIDE_COLUMNS
 from ridelake.sources import topics
@@ -120,14 +119,6 @@ def test_envelopes_stream_through_unchanged(spark, sf001, ride_topic):
     assert _bag(got) == _bag(topics.read_topic(spark, ride_topic).select(*ENVELOPE_COLUMNS))
 
 
-def test_kafka_offsets_start_after_saved_positions(spark):
-    import json
-
-    positions = spark.createDataFrame([(0, 41), (2, 7)], "partition int, start_offset bigint")
-    got = json.loads(topics.kafka_starting_offsets(positions, "ride-events", 3))
-    assert got == {"ride-events": {"0": 42, "1": -2, "2": 8}}
-
-
 def test_compaction_then_more_batches(spark, ride_topic, tmp_path):
     aggregate, keys = live.LIVE_AGGREGATES["driver_metrics"]
     topic, out, cp = str(tmp_path / "topic"), str(tmp_path / "drivers"), str(tmp_path / "cp")
