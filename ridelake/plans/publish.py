@@ -19,7 +19,13 @@ def ride_json_messages(rides: DataFrame) -> DataFrame:
 
 
 def replay_messages(stored: DataFrame) -> DataFrame:
-    """Each stored message's payload byte for byte, without a key."""
+    """Each stored message's payload byte for byte, without a key.
+
+    A table without a ``value`` column (a rides table) is encoded as JSON
+    rides instead.
+    """
+    if "value" not in stored.columns:
+        return ride_json_messages(stored)
     return stored.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
 
 

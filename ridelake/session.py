@@ -25,7 +25,14 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def build_session(master: str | None = None, app_name: str = "ridelake", **conf: str) -> SparkSession:
-    """A session with the settings the jobs expect. ``conf`` overrides them."""
+    """A session with the settings the jobs expect. ``conf`` overrides them.
+
+    For tables of many terabytes also raise the initial shuffle partitions
+    (``spark.sql.adaptive.coalescePartitions.initialPartitionNum``, e.g. a
+    few per core): adaptive execution merges small shuffle partitions and
+    splits skewed join partitions, but never splits an aggregate's
+    partitions, so the initial number bounds their size.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -34,6 +41,11 @@ def build_session(master: str | None = None, app_name: str = "ridelake", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
         "spark.ui.enabled": "false",
     }
     settings.update(conf)

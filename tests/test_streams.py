@@ -138,3 +138,19 @@ def test_compaction_then_more_batches(spark, ride_topic, tmp_path):
     assert spark.read.parquet(out).agg(F.max("_batch")).first()[0] > upto
     want = aggregate(decode_rides(topics.read_topic(spark, topic)))
     assert _bag(live.read_standing(spark, out, keys)) == _bag(want.select(*live.read_standing(spark, out, keys).columns))
+
+
+def test_stream_publish_then_decode(spark, sf001, tmp_path):
+    from ridelake.plans.publish import publish_stream, replay_messages
+
+    rides_dir = str(tmp_path / "rides")
+    spark.read.parquet(os.path.join(sf001, "bronze_rides.parquet")).repartition(3).write.parquet(rides_dir)
+    stream = spark.readStream.schema(spark.read.parquet(rides_dir).schema).option("maxFilesPerTrigger", 1).parquet(rides_dir)
+    out = str(tmp_path / "topic")
+    publish_stream(replay_messages(stream), out, "ride-events", str(tmp_path / "cp")).awaitTermination()
+    back = decode_rides(topics.read_topic(spark, out))
+    rides = spark.read.parquet(rides_dir)
+    want = rides.select(*[F.timestamp_millis(F.unix_millis(c)).alias(c) if c.endswith("_time") and c != "ingestion_time" else F.col(c) for c in RIDE_COLUMNS])
+    assert _bag(back) == _bag(want)
+    offsets = topics.read_topic(spark, out)
+    assert offsets.select("partition", "offset").distinct().count() == offsets.count()
