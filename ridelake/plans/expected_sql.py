@@ -13,6 +13,9 @@ _PACKAGE = Path(__file__).resolve().parent.parent
 
 # Query name -> SQL file, relative to the package folder.
 SQL_FILES: dict[str, str] = {
+    "latest_ride_per_id": "operators/sql/latest_ride_per_id.sql",
+    "price_rides": "operators/sql/price_rides.sql",
+    "out_of_range_rides": "operators/sql/out_of_range_rides.sql",
     "tip_metrics_by_city": "operators/sql/tip_metrics_by_city.sql",
     "driver_daily_earnings": "operators/sql/driver_daily_earnings.sql",
     "canonical_city_metrics": "operators/sql/canonical_city_metrics.sql",
