@@ -154,3 +154,34 @@ def test_stream_publish_then_decode(spark, sf001, tmp_path):
     assert _bag(back) == _bag(want)
     offsets = topics.read_topic(spark, out)
     assert offsets.select("partition", "offset").distinct().count() == offsets.count()
+
+
+def test_a_failing_sink_stops_both(spark, ride_topic, tmp_path):
+    # The rides sink fails inside its first micro-batch: its folder is a file.
+    blocker = tmp_path / "rides"
+    blocker.write_text("a file where the rides folder should be")
+    paths = ingest.IngestPaths(table=str(blocker), dead_letters=str(tmp_path / "dead"))
+    group = ingest.start_ride_json_ingest(spark, ride_topic, paths, trigger="1 second")
+    with pytest.raises(Exception):
+        group.await_termination(timeout_seconds=120)
+    assert not any(q.isActive for q in group.queries)
+
+
+def test_a_sink_failing_at_start_stops_the_other(spark, ride_topic, tmp_path):
+    blocker = tmp_path / "dead"
+    blocker.write_text("a file where the dead-letter folder should be")
+    paths = ingest.IngestPaths(table=str(tmp_path / "rides"), dead_letters=str(blocker))
+    active_before = {q.id for q in spark.streams.active}
+    with pytest.raises(Exception):
+        ingest.start_ride_json_ingest(spark, ride_topic, paths, trigger="1 second")
+    assert {q.id for q in spark.streams.active} == active_before
+
+
+def test_lifecycle_ingest_splits_every_message(spark, sf001, tmp_path):
+    path = os.path.join(sf001, "lifecycle_messages.parquet")
+    paths = ingest.IngestPaths(table=str(tmp_path / "events"), dead_letters=str(tmp_path / "dead"))
+    ingest.start_lifecycle_ingest(spark, path, paths).await_termination()
+    events = ingest.read_ingested(spark, paths.table)
+    dead = ingest.read_dead_letters(spark, paths.dead_letters)
+    assert events.count() + dead.count() == spark.read.parquet(path).count()
+    assert dead.where(F.col("value").isNotNull()).count() > 0
