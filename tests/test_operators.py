@@ -271,3 +271,33 @@ def test_publish_json_law(spark, sf001):
     cols = back.columns
     want = rides.select(*[F.timestamp_millis(F.unix_millis(c)).alias(c) if c.endswith("_time") else F.col(c) for c in cols])
     assert Counter(tuple(norm(v) for v in r) for r in back.collect()) == Counter(tuple(norm(v) for v in r) for r in want.collect())
+
+
+def test_formatted_ids_match_python(spark, sf001):
+    got = jobs.format_ride_ids(spark, sf001).collect()
+    assert got
+    for r in got:
+        number = None
+        if r.ride_id is not None:
+            tail = r.ride_id.rsplit("-", 1)[-1]
+            number = int(tail) if tail.lstrip("-").isdigit() and "-" in r.ride_id else None
+        if r.start_time is None or number is None:
+            assert r.formatted_ride_id is None
+        else:
+            assert r.formatted_ride_id == f"RIDE-{r.start_time.strftime('%Y%m%d%H%M%S')}-{number}"
+        if r.driver_id is not None and r.driver_id.rsplit("-", 1)[-1].isdigit():
+            assert r.formatted_driver_id == "DRIVER-" + str(int(r.driver_id.rsplit("-", 1)[-1]))
+    matches = sum(1 for r in got if r.ride_id_matches)
+    assert matches > 0.9 * len(got)
+
+
+def test_stream_dedup_keeps_one_ride_per_id_in_one_batch(spark, sf001):
+    from ridelake.functions.json_codec import decode_rides
+    from ridelake.sources.topics import read_topic
+
+    got = jobs.dedup_rides_by_id_stream(spark, sf001)
+    rides = decode_rides(read_topic(spark, os.path.join(sf001, "ride_messages.parquet"))).where("start_time IS NOT NULL")
+    assert got.count() == rides.select("ride_id").distinct().count()
+    assert got.groupBy("ride_id").count().where("count > 1").count() == 0
+    accepted = Counter(tuple(norm(v) for v in r) for r in rides.collect())
+    assert all(accepted[tuple(norm(v) for v in r)] > 0 for r in got.collect())
