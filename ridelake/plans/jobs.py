@@ -167,8 +167,16 @@ def filter_rides_by_time(
     return serving.filter_by_time(rides(spark, data_dir), start, until)
 
 
-def lookup_ride_by_id(spark: SparkSession, data_dir: str, ride_id: str = "RIDE-20240101000000-1000") -> DataFrame:
-    return serving.lookup_ride_by_id(rides(spark, data_dir), ride_id)
+def lookup_ride_by_id(spark: SparkSession, data_dir: str, ride_id: str | None = None) -> DataFrame:
+    """Every row carrying ``ride_id``; without one, the id carried by most rows.
+
+    The id is applied as a literal, so the lookup is pushed to the Parquet
+    scan (and to its bloom filters on a clustered table).
+    """
+    table = rides(spark, data_dir)
+    if ride_id is None:
+        ride_id = serving.most_repeated_ride_id(table)
+    return serving.lookup_ride_by_id(table, ride_id)
 
 
 def search_ride_id_tokens(spark: SparkSession, data_dir: str, token: str = "40417") -> DataFrame:
