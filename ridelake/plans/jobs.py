@@ -530,8 +530,7 @@ def ingest_ride_avro(
 
     root = new_work_dir(spark, "avro_ingest")
     paths = AvroIngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
-    q = start_avro_ingest(spark, table_path(data_dir, "avro_ride_messages"), paths, first_start, trigger=None)
-    q.awaitTermination()
+    start_avro_ingest(spark, table_path(data_dir, "avro_ride_messages"), paths, first_start, trigger=None).await_termination()
     return spark.read.parquet(paths.table).select(*RIDE_COLUMNS)
 
 

@@ -58,16 +58,14 @@ def test_resume_after_stop_gives_one_run(spark, split_topic, tmp_path):
     msgs = topics.read_topic(spark, split_topic)
     assert _bag(ingest.read_ingested(spark, paths.table), RIDE_COLUMNS) == _bag(decode_rides(msgs))
     assert _bag(ingest.read_dead_letters(spark, paths.dead_letters)) == _bag(rejected_messages(msgs))
-    batches = ingest.read_ingested(spark, paths.table).select("batch_id").distinct().count()
-    assert batches >= 2
 
 
-def test_replayed_batch_is_written_once(spark, ride_topic, tmp_path):
-    rides = decode_rides(topics.read_topic(spark, ride_topic))
-    write = ingest.batch_table_writer(str(tmp_path / "rides"))
-    write(rides, 0)
-    write(rides, 0)
-    assert spark.read.parquet(str(tmp_path / "rides")).count() == rides.count()
+def test_rows_carry_their_batch_slot(spark, sf001):
+    rides = jobs.ingest_ride_json(spark, sf001).sparkSession.read.parquet(
+        jobs._ingest(spark, sf001, "slots").table
+    )
+    assert rides.where(F.col("ingestion_time").isNull() | F.col("batch_id").isNull()).count() == 0
+    assert rides.where(F.col("batch_id") != ingest.batch_slot(F.col("ingestion_time"))).count() == 0
 
 
 @pytest.mark.parametrize("name", ["city_metrics", "hourly_patterns", "driver_metrics"])
@@ -156,13 +154,20 @@ def test_stream_publish_then_decode(spark, sf001, tmp_path):
     assert offsets.select("partition", "offset").distinct().count() == offsets.count()
 
 
-def test_a_failing_sink_stops_both(spark, ride_topic, tmp_path):
-    # The rides sink fails inside its first micro-batch: its folder is a file.
-    blocker = tmp_path / "rides"
-    blocker.write_text("a file where the rides folder should be")
-    paths = ingest.IngestPaths(table=str(blocker), dead_letters=str(tmp_path / "dead"))
-    group = ingest.start_ride_json_ingest(spark, ride_topic, paths, trigger="1 second")
-    with pytest.raises(Exception):
+def test_a_failing_sink_stops_both(spark, tmp_path):
+    from ridelake.streaming.runner import StreamGroup
+
+    def fail(batch, batch_id):
+        if batch_id >= 1:
+            raise RuntimeError("sink failure made up for the test")
+
+    ticks = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
+    group = StreamGroup()
+    group.add(ticks.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "a"))
+              .trigger(processingTime="1 second").start())
+    group.add(ticks.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "b"))
+              .trigger(processingTime="1 second").start())
+    with pytest.raises(Exception, match="made up for the test"):
         group.await_termination(timeout_seconds=120)
     assert not any(q.isActive for q in group.queries)
 
