@@ -97,16 +97,24 @@ def ride_columns_from(parsed_col: str = "_ride", wire_schema: T.StructType = RID
     return cols
 
 
-def decode_rides(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Accepted messages as ride rows (ten fields), plus any ``keep`` columns."""
-    decoded = decode_envelopes(messages)
+def decode_rides(
+    messages: DataFrame, keep: list[str] | None = None, wire_schema: T.StructType = RIDE_WIRE_SCHEMA
+) -> DataFrame:
+    """Accepted messages as ride rows, plus any ``keep`` columns.
+
+    ``wire_schema`` defaults to the ten ride fields; widening it (say with
+    ``tip_usd``) is how a new payload field reaches the table.
+    """
+    decoded = decode_envelopes(messages, wire_schema)
     extra = [F.col(c) for c in (keep or [])]
-    return decoded.where(F.col("_accepted")).select(*ride_columns_from(), *extra)
+    return decoded.where(F.col("_accepted")).select(*ride_columns_from(wire_schema=wire_schema), *extra)
 
 
-def rejected_messages(messages: DataFrame, error: str = MALFORMED_ERROR) -> DataFrame:
+def rejected_messages(
+    messages: DataFrame, error: str = MALFORMED_ERROR, wire_schema: T.StructType = RIDE_WIRE_SCHEMA
+) -> DataFrame:
     """Messages that fail to decode: the envelope unchanged plus ``error``."""
-    decoded = decode_envelopes(messages)
+    decoded = decode_envelopes(messages, wire_schema)
     return decoded.where(~F.col("_accepted")).select(*ENVELOPE_COLUMNS, F.lit(error).alias("error"))
 
 

@@ -190,3 +190,26 @@ def test_lifecycle_ingest_splits_every_message(spark, sf001, tmp_path):
     dead = ingest.read_dead_letters(spark, paths.dead_letters)
     assert events.count() + dead.count() == spark.read.parquet(path).count()
     assert dead.where(F.col("value").isNotNull()).count() > 0
+
+
+def test_restart_with_a_wider_schema(spark, ride_topic, tmp_path):
+    from pyspark.sql import types as T
+
+    from ridelake.schemas import RIDE_WIRE_SCHEMA
+
+    topic = str(tmp_path / "topic")
+    msgs = spark.read.parquet(ride_topic)
+    msgs.where("partition < 4").write.parquet(topic)
+    paths = ingest.IngestPaths(table=str(tmp_path / "rides"), dead_letters=str(tmp_path / "dead"))
+    ingest.run_ride_json_ingest(spark, topic, paths)
+    msgs.where("partition >= 4").write.mode("append").parquet(topic)
+    wide = T.StructType(RIDE_WIRE_SCHEMA.fields + [T.StructField("tip_usd", T.FloatType())])
+    ingest.start_ride_json_ingest(spark, topic, paths, trigger="available_now", wire_schema=wide).await_termination()
+    table = ingest.read_ingested(spark, paths.table)
+    assert "tip_usd" in table.columns
+    everything = decode_rides(topics.read_topic(spark, topic))
+    assert _bag(table, RIDE_COLUMNS) == _bag(everything)
+    early = decode_rides(topics.read_topic(spark, ride_topic).where("partition < 4"))
+    assert table.where("tip_usd IS NULL").count() >= early.count()
+    late = decode_rides(topics.read_topic(spark, ride_topic).where("partition >= 4"), wire_schema=wide)
+    assert table.where("tip_usd IS NOT NULL").count() == late.where("tip_usd IS NOT NULL").count() > 0
