@@ -30,7 +30,7 @@ def _ms(ms):
 
 
 def _rides(spark, rows):
-    """Rides from (field: value) dicts; missing fields are NULL."""
+    """Rides from (field: value) dicts, made up for the tests; missing fields are NULL."""
     names = RIDE_SCHEMA.fieldNames()
     return spark.createDataFrame([tuple(r.get(n) for n in names) for r in rows], RIDE_SCHEMA)
 
