@@ -69,6 +69,21 @@ def single_json_document(value_col: Column) -> Column:
     return F.when(F.is_valid_utf8(text) & (F.size(arr) == 1), F.get(arr, 0))
 
 
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowUnquotedFieldNames": "false"}
+
+
+def single_json_text(value_col: Column) -> Column:
+    """The payload's text when it is exactly one JSON document, else NULL.
+
+    The same bracket test as ``single_json_document``, read with Jackson
+    into ``array<string>`` instead of building a VARIANT: for callers that
+    only need the text or its top-level keys this is about twice as fast.
+    """
+    text = value_col.cast("string")
+    arr = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON_OPTIONS)
+    return F.when(F.is_valid_utf8(text) & (F.size(arr) == 1), text)
+
+
 def decode_envelopes(
     messages: DataFrame,
     wire_schema: T.StructType = RIDE_WIRE_SCHEMA,

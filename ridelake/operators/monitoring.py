@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.functions.json_codec import decode_envelopes, ride_columns_from, single_json_document
+from ridelake.functions.json_codec import decode_envelopes, ride_columns_from, single_json_text
 from ridelake.schemas import RIDE_COLUMNS
 
 
@@ -110,8 +110,8 @@ def unknown_payload_fields(messages: DataFrame, known: list[str] | None = None)
     are compared case-sensitively.
     """
     known_names = F.array(*[F.lit(n) for n in (known or RIDE_COLUMNS)])
-    doc = single_json_document(F.col("value"))
-    keys = F.map_keys(doc.try_cast("map<string,variant>"))
+    # json_object_keys is NULL unless the document is an object.
+    keys = F.json_object_keys(single_json_text(F.col("value")))
     return (
         messages.select("timestamp", F.explode(F.array_except(keys, known_names)).alias("field_name"))
         .groupBy("field_name")
