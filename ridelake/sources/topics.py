@@ -58,11 +58,13 @@ def stream_topic(
     source: TopicSource | str,
     max_per_trigger: int | None = None,
     starting: str = "earliest",
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The topic as a stream of envelopes, from its oldest message, headers included.
 
-    ``max_per_trigger`` caps each micro-batch: offsets for Kafka, files for
-    an envelope folder.
+    ``max_per_trigger`` caps each micro-batch: offsets (messages) for Kafka,
+    files for an envelope folder. ``max_bytes_per_trigger`` caps an
+    envelope folder's micro-batches by file bytes instead.
     """
     src = TopicSource(source) if isinstance(source, str) else source
     if src.fmt == "kafka":
@@ -76,6 +78,8 @@ def stream_topic(
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(src.fmt)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.load(_stream_path(src.path)).select(*ENVELOPE_COLUMNS)
 
 

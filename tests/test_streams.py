@@ -213,3 +213,11 @@ def test_restart_with_a_wider_schema(spark, ride_topic, tmp_path):
     assert table.where("tip_usd IS NULL").count() >= early.count()
     late = decode_rides(topics.read_topic(spark, ride_topic).where("partition >= 4"), wire_schema=wide)
     assert table.where("tip_usd IS NOT NULL").count() == late.where("tip_usd IS NOT NULL").count() > 0
+
+
+def test_byte_cap_splits_a_folder_into_batches(spark, split_topic, tmp_path):
+    stream = topics.stream_topic(spark, split_topic, max_bytes_per_trigger=1)
+    q = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "cp")).trigger(availableNow=True).start()
+    q.awaitTermination()
+    sizes = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"] > 0]
+    assert len(sizes) == 5 and sum(sizes) == spark.read.parquet(split_topic).count()
