@@ -17,11 +17,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.functions import ids, lifecycle
+from ridelake.functions.avro_codec import is_container
 from ridelake.functions.calendar import epoch_millis, with_calendar_columns
+from ridelake.functions.json_codec import decode_rides
 from ridelake.operators import metrics, monitoring, quality, serving
+from ridelake.plans import refresh
+from ridelake.plans.adhoc import run_sql
+from ridelake.plans.publish import publish, publish_avro, replay_messages, ride_json_messages
 from ridelake.schemas import BRONZE_COLUMNS, ENVELOPE_COLUMNS, RIDE_COLUMNS
 from ridelake.session import configure, new_work_dir
 from ridelake.sources import tables, topics
+from ridelake.streaming import live
+from ridelake.streaming.avro_ingest import AvroIngestPaths, decode_avro_messages, start_avro_ingest
+from ridelake.streaming.ingest import (
+    IngestPaths,
+    read_dead_letters,
+    read_ingested,
+    run_ride_json_ingest,
+    start_lifecycle_ingest,
+)
 
 UTC = dt.timezone.utc
 
@@ -307,8 +321,6 @@ def lifecycle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, name: str = "ride_ingest"):
-    from ridelake.streaming.ingest import IngestPaths, run_ride_json_ingest
-
     root = new_work_dir(spark, name)
     paths = IngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
     run_ride_json_ingest(spark, table_path(data_dir, "ride_messages"), paths)
@@ -317,37 +329,30 @@ def _ingest(spark: SparkSession, data_dir: str, name: str = "ride_ingest"):
 
 def ingest_ride_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the JSON topic into a rides table and dead letters; rides read back."""
-    from ridelake.streaming.ingest import read_ingested
-
     paths = _ingest(spark, data_dir)
     return read_ingested(spark, paths.table).select(*RIDE_COLUMNS)
 
 
 def quarantine_ride_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dead-letter folder of the JSON ingest, read back."""
-    from ridelake.streaming.ingest import read_dead_letters
-
     paths = _ingest(spark, data_dir, "ride_quarantine")
     return read_dead_letters(spark, paths.dead_letters)
 
 
 def ingest_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest all available JSON rides, refresh the derived tables, return city_metrics."""
-    from ridelake.plans.refresh import RefreshPaths, refresh_ride_metrics
-
     paths = _ingest(spark, data_dir, "ingest_and_refresh")
-    refresh = RefreshPaths(rides=paths.table, output_root=f"{paths.table}_derived")
-    refresh_ride_metrics(spark, refresh)
-    return spark.read.parquet(refresh.table("city_metrics"))
+    derived = refresh.RefreshPaths(rides=paths.table, output_root=f"{paths.table}_derived")
+    refresh.refresh_ride_metrics(spark, derived)
+    return spark.read.parquet(derived.table("city_metrics"))
 
 
 def refresh_ride_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the four derived tables from the rides table; rows per table."""
-    from ridelake.plans.refresh import RefreshPaths
-    from ridelake.plans.refresh import refresh_ride_metrics as refresh
-
     root = new_work_dir(spark, "refresh")
-    return refresh(spark, RefreshPaths(rides=table_path(data_dir, "bronze_rides"), output_root=root))
+    return refresh.refresh_ride_metrics(
+        spark, refresh.RefreshPaths(rides=table_path(data_dir, "bronze_rides"), output_root=root)
+    )
 
 
 def ride_topic_from_earliest(spark: SparkSession, data_dir: str, max_per_trigger: int | None = None) -> DataFrame:
@@ -380,9 +385,6 @@ def ride_topic_from_latest(
 
 
 def _standing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    from ridelake.functions.json_codec import decode_rides
-    from ridelake.streaming import live
-
     configure(spark)
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, f"live_{name}")
@@ -407,9 +409,6 @@ def live_driver_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def windowed_rides_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides per city per one-hour window of start time, late rides kept."""
-    from ridelake.functions.json_codec import decode_rides
-    from ridelake.streaming import live
-
     configure(spark)
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, "windowed_rides")
@@ -421,9 +420,6 @@ def windowed_rides_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_rides_by_id_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
     """Rides streamed with repeats of a ride id within the watermark delay dropped."""
-    from ridelake.functions.json_codec import decode_rides
-    from ridelake.streaming import live
-
     configure(spark)
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, "dedup_stream")
@@ -440,8 +436,6 @@ def dedup_rides_by_id_stream(spark: SparkSession, data_dir: str, delay: str = "1
 
 def ingest_lifecycle_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream lifecycle events from the oldest offset into their table; read back."""
-    from ridelake.streaming.ingest import IngestPaths, read_ingested, start_lifecycle_ingest
-
     root = new_work_dir(spark, "lifecycle_ingest")
     paths = IngestPaths(table=f"{root}/lifecycle_events", dead_letters=f"{root}/dead_letters")
     start_lifecycle_ingest(spark, table_path(data_dir, "lifecycle_messages"), paths).await_termination()
@@ -453,8 +447,6 @@ def ingest_lifecycle_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_rides_json(spark: SparkSession, data_dir: str, topic: str = "ride-events") -> DataFrame:
     """Every ride as a JSON message on an offline topic; the topic read back."""
-    from ridelake.plans.publish import publish, ride_json_messages
-
     out = f"{new_work_dir(spark, 'publish_json')}/topic"
     publish(ride_json_messages(rides(spark, data_dir)), out, topic)
     return topics.read_topic(spark, out).select("key", "value", "topic")
@@ -462,8 +454,6 @@ def publish_rides_json(spark: SparkSession, data_dir: str, topic: str = "ride-ev
 
 def replay_rides_to_topic(spark: SparkSession, data_dir: str, topic: str = "ride-replay") -> DataFrame:
     """Every stored payload sent again in one batch; the topic read back."""
-    from ridelake.plans.publish import publish, replay_messages
-
     out = f"{new_work_dir(spark, 'replay')}/topic"
     publish(replay_messages(messages(spark, data_dir)), out, topic)
     return topics.read_topic(spark, out).select("key", "value", "topic")
@@ -478,8 +468,6 @@ def adhoc_ride_sql(
         "UNION ALL SELECT 'lifecycle_messages', count(*) FROM lifecycle_messages"
     ),
 ) -> DataFrame:
-    from ridelake.plans.adhoc import run_sql
-
     names = ("bronze_rides", "ride_messages", "lifecycle_messages")
     return run_sql(spark, {n: table_path(data_dir, n) for n in names}, query)
 
@@ -494,8 +482,6 @@ def decode_ride_avro_permissive(spark: SparkSession, data_dir: str) -> DataFrame
     shared checkpoint folder, from which undecoded messages (envelope and
     error) go to a dead-letter table and the answer is read.
     """
-    from ridelake.streaming.avro_ingest import decode_avro_messages
-
     root = new_work_dir(spark, "avro_permissive")
     decode_avro_messages(messages(spark, data_dir, "avro_ride_messages"), "bare").write.parquet(f"{root}/decoded")
     decoded = spark.read.parquet(f"{root}/decoded")
@@ -509,9 +495,6 @@ def decode_avro_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     Containers that cannot be read yield no rows; they are written with
     their error to a report table beside the decoded records.
     """
-    from ridelake.functions.avro_codec import is_container
-    from ridelake.streaming.avro_ingest import decode_avro_messages
-
     root = new_work_dir(spark, "avro_containers")
     msgs = messages(spark, data_dir, "avro_ride_messages").where(is_container(F.col("value")))
     decode_avro_messages(msgs, "container").write.parquet(f"{root}/decoded")
@@ -526,8 +509,6 @@ def ingest_ride_avro(
     spark: SparkSession, data_dir: str, first_start: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=UTC)
 ) -> DataFrame:
     """Stream the Avro topic from the positions held at the first start; rides read back."""
-    from ridelake.streaming.avro_ingest import AvroIngestPaths, start_avro_ingest
-
     root = new_work_dir(spark, "avro_ingest")
     paths = AvroIngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
     start_avro_ingest(spark, table_path(data_dir, "avro_ride_messages"), paths, first_start, trigger=None).await_termination()
@@ -536,8 +517,6 @@ def ingest_ride_avro(
 
 def publish_rides_avro(spark: SparkSession, data_dir: str, topic: str = "ride-events-avro") -> DataFrame:
     """Every complete ride as a bare Avro record on an offline topic; the topic read back."""
-    from ridelake.plans.publish import publish_avro
-
     out = f"{new_work_dir(spark, 'publish_avro')}/topic"
     publish_avro(rides(spark, data_dir), out, topic)
     return topics.read_topic(spark, out).select("key", "value", "topic")
