@@ -19,9 +19,10 @@ lifecycle_events AS (
   SELECT TRY_CAST(json_extract(doc, '$.event_id') AS INTEGER) AS event_id,
          CASE WHEN regexp_full_match(dts, '[0-9]{4}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}-[0-9]{2}')
               THEN try_strptime(dts, '%Y-%m-%d-%H-%M-%S') END AS event_datetime,
-         etype AS event_type
+         etype AS event_type,
+         arrived_at
   FROM (
-    SELECT doc,
+    SELECT doc, "timestamp" AS arrived_at,
       CASE json_type(doc, '$.event_datetime') WHEN 'VARCHAR' THEN json_extract_string(doc, '$.event_datetime')
            WHEN 'NULL' THEN NULL ELSE TRY_CAST(json_extract(doc, '$.event_datetime') AS VARCHAR) END AS dts,
       CASE json_type(doc, '$.event_type') WHEN 'VARCHAR' THEN json_extract_string(doc, '$.event_type')

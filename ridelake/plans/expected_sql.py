@@ -13,6 +13,7 @@ _PACKAGE = Path(__file__).resolve().parent.parent
 
 # Query name -> SQL file, relative to the package folder.
 SQL_FILES: dict[str, str] = {
+    "lifecycle_arrival_lag": "functions/sql/lifecycle_arrival_lag.sql",
     "latest_ride_per_id": "operators/sql/latest_ride_per_id.sql",
     "price_rides": "operators/sql/price_rides.sql",
     "out_of_range_rides": "operators/sql/out_of_range_rides.sql",

@@ -313,6 +313,10 @@ def decode_lifecycle_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.decode_lifecycle_dynamic(messages(spark, data_dir, "lifecycle_messages"))
 
 
+def lifecycle_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lifecycle.lifecycle_arrival_lag(messages(spark, data_dir, "lifecycle_messages"))
+
+
 def lifecycle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.lifecycle_type_counts(lifecycle.lifecycle_events(messages(spark, data_dir, "lifecycle_messages")))
 
