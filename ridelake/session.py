@@ -31,7 +31,10 @@ def build_session(master: str | None = None, app_name: str = "ridelake", **conf:
     (``spark.sql.adaptive.coalescePartitions.initialPartitionNum``, e.g. a
     few per core): adaptive execution merges small shuffle partitions and
     splits skewed join partitions, but never splits an aggregate's
-    partitions, so the initial number bounds their size.
+    partitions, so the initial number bounds their size. Larger
+    ``spark.sql.files.maxPartitionBytes`` and
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` (256 MB) cut task
+    counts on such tables; on small ones they only remove parallelism.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -41,8 +44,6 @@ def build_session(master: str | None = None, app_name: str = "ridelake", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
-        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),

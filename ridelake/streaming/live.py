@@ -138,12 +138,9 @@ def compact_standing(spark: SparkSession, path: str, keys: list[str]) -> int:
 def dedup_by_id_within_watermark(rides: DataFrame, delay: str = "1 hour", key: str = "ride_id") -> DataFrame:
     """Drop a ride whose id was already seen within ``delay`` of event time.
 
-    Rides without a start time have no event time to compare, so they pass
-    through unchanged. Rows older than the watermark are dropped by Spark,
-    as for any watermarked operator, so this is opt-in rather than part of
-    ingest.
+    Rides without a start time stay in the stream: Spark keeps the first
+    row of such an id and drops its repeats, as for any other ride. Rows
+    older than the watermark are dropped by Spark, as for any watermarked
+    operator, so this is opt-in rather than part of ingest.
     """
-    timed = rides.where(F.col("start_time").isNotNull())
-    untimed = rides.where(F.col("start_time").isNull())
-    deduped = timed.withWatermark("start_time", delay).dropDuplicatesWithinWatermark([key])
-    return deduped.unionByName(untimed)
+    return rides.withWatermark("start_time", delay).dropDuplicatesWithinWatermark([key])

@@ -296,12 +296,10 @@ def test_stream_dedup_keeps_one_ride_per_id_in_one_batch(spark, sf001):
     from ridelake.sources.topics import read_topic
 
     got = jobs.dedup_rides_by_id_stream(spark, sf001)
-    all_rides = decode_rides(read_topic(spark, os.path.join(sf001, "ride_messages.parquet")))
-    rides = all_rides.where("start_time IS NOT NULL")
-    timed = got.where("start_time IS NOT NULL")
-    assert timed.count() == rides.select("ride_id").distinct().count()
-    assert timed.groupBy("ride_id").count().where("count > 1").count() == 0
+    rides = decode_rides(read_topic(spark, os.path.join(sf001, "ride_messages.parquet")))
+    # One batch: every ride id, NULL included, keeps exactly one of its rows.
+    assert got.count() == rides.select("ride_id").distinct().count()
+    assert got.groupBy("ride_id").count().where("count > 1").count() == 0
     accepted = Counter(tuple(norm(v) for v in r) for r in rides.collect())
-    assert all(accepted[tuple(norm(v) for v in r)] > 0 for r in timed.collect())
-    untimed = Counter(tuple(norm(v) for v in r) for r in all_rides.where("start_time IS NULL").collect())
-    assert Counter(tuple(norm(v) for v in r) for r in got.where("start_time IS NULL").collect()) == untimed
+    assert all(accepted[tuple(norm(v) for v in r)] > 0 for r in got.collect())
+    assert got.where("start_time IS NULL").count() > 0
