@@ -18,6 +18,14 @@ def register_tables(spark: SparkSession, tables: dict[str, str], fmt: str = "par
     return sorted(tables)
 
 
+DERIVED_TABLES = ("enriched_rides", "city_metrics", "hourly_patterns", "driver_metrics")
+
+
+def derived_tables(output_root: str) -> dict[str, str]:
+    """Stable names for the tables a metrics refresh writes under ``output_root``."""
+    return {name: f"{output_root.rstrip('/')}/{name}" for name in DERIVED_TABLES}
+
+
 def run_sql(spark: SparkSession, tables: dict[str, str], query: str, fmt: str = "parquet") -> DataFrame:
     """Register the tables, then run one SQL statement over them."""
     register_tables(spark, tables, fmt)

@@ -22,7 +22,7 @@ from ridelake.functions.calendar import epoch_millis, with_calendar_columns
 from ridelake.functions.json_codec import decode_rides
 from ridelake.operators import metrics, monitoring, quality, serving
 from ridelake.plans import refresh
-from ridelake.plans.adhoc import run_sql
+from ridelake.plans.adhoc import derived_tables, run_sql
 from ridelake.plans.publish import publish, publish_avro, replay_messages, ride_json_messages
 from ridelake.schemas import BRONZE_COLUMNS, ENVELOPE_COLUMNS, RIDE_COLUMNS
 from ridelake.session import configure, new_work_dir
@@ -471,9 +471,14 @@ def adhoc_ride_sql(
         "UNION ALL SELECT 'ride_messages', count(*) FROM ride_messages "
         "UNION ALL SELECT 'lifecycle_messages', count(*) FROM lifecycle_messages"
     ),
+    derived_root: str | None = None,
 ) -> DataFrame:
+    """Run SQL over the raw tables, and over the derived tables when a refresh output is given."""
     names = ("bronze_rides", "ride_messages", "lifecycle_messages")
-    return run_sql(spark, {n: table_path(data_dir, n) for n in names}, query)
+    registered = {n: table_path(data_dir, n) for n in names}
+    if derived_root is not None:
+        registered.update(derived_tables(derived_root))
+    return run_sql(spark, registered, query)
 
 
 # --- Avro ---------------------------------------------------------------------

@@ -26,6 +26,10 @@ LIVE_AGGREGATES: dict[str, tuple[Callable[[DataFrame], DataFrame], list[str]]] =
     "city_metrics": (metrics.city_metrics, ["city"]),
     "hourly_patterns": (lambda r: metrics.hourly_patterns(r, sort=False), ["city", "hour"]),
     "driver_metrics": (metrics.driver_metrics, ["driver_id"]),
+    "slice_metrics": (
+        lambda r: metrics.slice_metrics(r, ["city", "ride_type"], metrics.STANDARD_SLICE),
+        ["city", "ride_type"],
+    ),
 }
 
 

@@ -303,3 +303,27 @@ def test_stream_dedup_keeps_one_ride_per_id_in_one_batch(spark, sf001):
     accepted = Counter(tuple(norm(v) for v in r) for r in rides.collect())
     assert all(accepted[tuple(norm(v) for v in r)] > 0 for r in got.collect())
     assert got.where("start_time IS NULL").count() > 0
+
+
+def test_time_travel_by_instant_matches_batch_at_a_boundary(spark, bronze):
+    from ridelake.sources.tables import table_as_of_batch, table_as_of_time
+
+    n = 3162239
+    last = bronze.where(F.col("batch_id") <= n).agg(F.max("ingestion_time")).first()[0]
+    following = bronze.where(F.col("batch_id") > n).agg(F.min("ingestion_time")).first()[0]
+    assert last < following
+    by_batch = Counter(tuple(norm(v) for v in r) for r in table_as_of_batch(bronze, n).collect())
+    by_time = Counter(tuple(norm(v) for v in r) for r in table_as_of_time(bronze, last.replace(tzinfo=UTC)).collect())
+    assert by_batch == by_time
+
+
+def test_adhoc_sql_over_derived_tables(spark, sf001, tmp_path):
+    from ridelake.plans.refresh import RefreshPaths, refresh_ride_metrics
+
+    refresh_ride_metrics(spark, RefreshPaths(rides=os.path.join(sf001, "bronze_rides.parquet"), output_root=str(tmp_path)))
+    got = jobs.adhoc_ride_sql(
+        spark, sf001,
+        query="SELECT sum(total_rides) AS n FROM city_metrics UNION ALL SELECT count(*) FROM bronze_rides",
+        derived_root=str(tmp_path),
+    ).collect()
+    assert got[0].n == got[1].n > 0

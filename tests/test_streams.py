@@ -221,3 +221,12 @@ def test_byte_cap_splits_a_folder_into_batches(spark, split_topic, tmp_path):
     q.awaitTermination()
     sizes = [p["numInputRows"] for p in q.recentProgress if p["numInputRows"] > 0]
     assert len(sizes) == 5 and sum(sizes) == spark.read.parquet(split_topic).count()
+
+
+def test_standing_slices_match_batch(spark, split_topic, tmp_path):
+    aggregate, keys = live.LIVE_AGGREGATES["slice_metrics"]
+    stream = decode_rides(topics.stream_topic(spark, split_topic, max_per_trigger=2))
+    live.start_standing_aggregate(aggregate(stream), str(tmp_path / "s"), str(tmp_path / "cp")).awaitTermination()
+    standing = live.read_standing(spark, str(tmp_path / "s"), keys)
+    batch = aggregate(decode_rides(topics.read_topic(spark, split_topic)))
+    assert _bag(standing) == _bag(batch.select(*standing.columns))
