@@ -1,6 +1,6 @@
 """Run one ride job from the command line.
 
-    spark-submit --py-files ridelake.zip -m ridelake JOB DATA_DIR [--output PATH] [--format parquet]
+    spark-submit --py-files ridelake.zip ridelake/__main__.py JOB DATA_DIR [--output PATH] [--format parquet]
     python -m ridelake --list
 
 The job reads the tables in DATA_DIR. Its result is written to PATH when
