@@ -34,8 +34,12 @@ def epoch_millis(time_col: ColumnOrName) -> Column:
 
 
 def from_epoch_millis(ms_col: ColumnOrName) -> Column:
-    """A timestamp from epoch milliseconds, exactly."""
-    return F.timestamp_millis(_col(ms_col))
+    """A timestamp from epoch milliseconds, exactly.
+
+    Values beyond the timestamp range give NULL instead of an overflow
+    error, so one absurd payload cannot stop a job or a stream.
+    """
+    return F.timestamp_micros(F.try_multiply(_col(ms_col), F.lit(1000)))
 
 
 def ride_date(time_col: ColumnOrName = "start_time") -> Column:

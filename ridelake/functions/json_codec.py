@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridelake.functions.calendar import from_epoch_millis
 from ridelake.schemas import (
     ENVELOPE_COLUMNS,
     MALFORMED_ERROR,
@@ -107,7 +108,7 @@ def ride_columns_from(parsed_col: str = "_ride", wire_schema: T.StructType = RID
     for field in wire_schema.fields:
         c = F.col(f"{parsed_col}.{field.name}")
         if field.name in TIME_FIELDS:
-            c = F.timestamp_millis(c)
+            c = from_epoch_millis(c)
         cols.append(c.alias(field.name))
     return cols
 

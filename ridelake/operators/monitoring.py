@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridelake.functions.calendar import from_epoch_millis
 from ridelake.functions.json_codec import decode_envelopes, ride_columns_from, single_json_text
 from ridelake.schemas import RIDE_COLUMNS
 
@@ -53,7 +54,7 @@ def batch_sizes(rides: DataFrame, late_after_hours: int = 1) -> DataFrame:
 def late_arrivals(messages: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Accepted ride messages that arrived more than the threshold after the ride ended."""
     decoded = decode_envelopes(messages).where(F.col("_accepted"))
-    end_time = F.timestamp_millis(F.col("_ride.end_time"))
+    end_time = from_epoch_millis(F.col("_ride.end_time"))
     lateness = (F.unix_micros("timestamp") - F.unix_micros(end_time)).cast("long")
     rows = decoded.select(
         "partition",
