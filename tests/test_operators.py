@@ -54,11 +54,11 @@ def test_calendar_edges(spark):
 
 
 def test_tariff_examples(spark):
-    rows = [(1.0, 5), (7.25, 20), (20.0, 60), (None, 5), (float("nan"), 5), (float("inf"), 5), (2.0, None)]
+    rows = [(1.0, 5), (7.25, 20), (20.0, 60), (None, 5), (float("nan"), 5), (float("inf"), 5), (2.0, None), (3e30, 5)]
     df = spark.createDataFrame(rows, "d float, m int")
     got = [r.f for r in df.select(tariff_fare(F.col("d"), F.col("m")).alias("f")).collect()]
     assert got[:3] == [np.float32(9.5), np.float32(29.5), np.float32(75.0)]
-    assert got[3:] == [None, None, None, None]
+    assert got[3:] == [None, None, None, None, None]
 
 
 def test_tariff_matches_decimal_python(spark, bronze):
