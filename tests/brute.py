@@ -100,8 +100,14 @@ def decode_ride(value: bytes | None):
     return tuple(out[n] for n in RIDE_ORDER)
 
 
+MAX_EPOCH_MS = (2**63 - 1) // 1000
+
+
 def ms_to_datetime(ms: int | None):
-    return None if ms is None else EPOCH + dt.timedelta(milliseconds=ms)
+    """Epoch ms as a naive UTC datetime; beyond the timestamp range, None."""
+    if ms is None or abs(ms) > MAX_EPOCH_MS:
+        return None
+    return EPOCH + dt.timedelta(milliseconds=ms)
 
 
 def ride_row(decoded: tuple) -> tuple:
