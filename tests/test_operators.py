@@ -328,3 +328,14 @@ def test_adhoc_sql_over_derived_tables(spark, sf001, tmp_path):
         derived_root=str(tmp_path),
     ).collect()
     assert got[0].n == got[1].n > 0
+
+
+def test_clustering_spreads_a_hot_start_time(spark, tmp_path):
+    # 400 rides made up for the test, 300 of them without a start time.
+    rows = [{"ride_id": f"R{i}", "start_time": None if i < 300 else dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)}
+            for i in range(400)]
+    out = str(tmp_path / "clustered")
+    tables.cluster_rides_by_time(_rides(spark, rows), out, num_ranges=4)
+    null_files = glob.glob(os.path.join(out, "ride_date=__HIVE_DEFAULT_PARTITION__", "*.parquet"))
+    assert len(null_files) >= 2
+    assert spark.read.parquet(out).count() == 400
