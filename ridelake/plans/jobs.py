@@ -41,15 +41,18 @@ UTC = dt.timezone.utc
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of table ``name`` in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rides table of a data folder."""
     configure(spark)
     return spark.read.parquet(table_path(data_dir, "bronze_rides"))
 
 
 def messages(spark: SparkSession, data_dir: str, name: str = "ride_messages") -> DataFrame:
+    """A topic of a data folder as message envelopes."""
     configure(spark)
     return topics.read_topic(spark, table_path(data_dir, name))
 
@@ -79,66 +82,81 @@ def driver_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ride_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride count and mean fare, distance and duration per ride type, to compare products."""
     return metrics.ride_type_metrics(rides(spark, data_dir))
 
 
 def rider_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride count, total spend and mean distance per rider."""
     return metrics.rider_metrics(rides(spark, data_dir))
 
 
 def weekday_hour_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per city, day of week and hour, for demand heat maps."""
     return metrics.weekday_hour_patterns(rides(spark, data_dir))
 
 
 def monthly_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride count and mean fare per city and calendar month of the start."""
     return metrics.monthly_city_metrics(rides(spark, data_dir))
 
 
 def city_metrics_as_of_batch(spark: SparkSession, data_dir: str, batch_id: int = 3162239) -> DataFrame:
+    """City metrics as they stood after micro-batch ``batch_id`` (time travel)."""
     return metrics.city_metrics(tables.table_as_of_batch(rides(spark, data_dir), batch_id))
 
 
 def recent_city_metrics(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 6, 30, tzinfo=UTC)
 ) -> DataFrame:
+    """City metrics over rides ingested in the seven days before ``as_of``."""
     return metrics.city_metrics(serving.retain_recent(rides(spark, data_dir), as_of, days=7))
 
 
 def daily_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct drivers and rides per UTC start day and city."""
     return metrics.daily_active_drivers(rides(spark, data_dir))
 
 
 def ride_type_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride type's share of its city's rides."""
     return metrics.ride_type_mix_by_city(rides(spark, data_dir))
 
 
 def slice_ride_metrics(
     spark: SparkSession, data_dir: str, dimensions: tuple[str, ...] = ("city", "ride_type")
 ) -> DataFrame:
+    """Fare, distance and duration aggregates sliced by the chosen dimensions."""
     return metrics.slice_metrics(rides(spark, data_dir), list(dimensions), metrics.STANDARD_SLICE)
 
 
 def metrics_over_time(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
+    """Ride count and mean fare per city per time bucket of the start."""
     return metrics.metrics_over_time(rides(spark, data_dir), grain=grain, time_col="start_time", dimensions=("city",))
 
 
 def null_aware_ride_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: rides, present and missing fares, mean fare and missing starts."""
     return metrics.null_aware_ride_counts(rides(spark, data_dir))
 
 
 def top_drivers_by_rides(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` drivers with most rides, for a leaderboard."""
     return metrics.top_drivers_by_rides(rides(spark, data_dir), k)
 
 
 def approx_distinct_riders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct riders per city (HyperLogLog++), with exact ride counts."""
     return metrics.approx_distinct_riders_by_city(rides(spark, data_dir))
 
 
 def approx_fare_quantiles_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile fare per city."""
     return metrics.approx_fare_quantiles_by_city(rides(spark, data_dir))
 
 
 def batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, ingestion range and late rows per micro-batch of the rides table."""
     return monitoring.batch_sizes(rides(spark, data_dir))
 
 
@@ -146,11 +164,13 @@ def batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_ride_table(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> DataFrame:
+    """The current snapshot of the rides table, every row as stored."""
     configure(spark)
     return tables.read_table(spark, table_path(data_dir, "bronze_rides"), fmt)
 
 
 def rides_as_of_batch(spark: SparkSession, data_dir: str, batch_id: int = 3162239) -> DataFrame:
+    """The rides table as it stood after micro-batch ``batch_id``."""
     return tables.table_as_of_batch(rides(spark, data_dir), batch_id)
 
 
@@ -160,6 +180,7 @@ def filter_rides_by_dimension(
     cities: tuple[str, ...] = ("Kessick", "Orrindale"),
     ride_type: str = "premium",
 ) -> DataFrame:
+    """Rides of the given cities and ride type, matched exactly."""
     return serving.filter_by_dimension(rides(spark, data_dir), list(cities), ride_type)
 
 
@@ -169,6 +190,7 @@ def filter_rides_by_metric_range(
     fare_range: tuple[float, float] = (20.5, 30.25),
     distance_range: tuple[float, float] = (5.0, 10.0),
 ) -> DataFrame:
+    """Rides whose fare and distance fall in inclusive 32-bit ranges."""
     return serving.filter_by_metric_range(rides(spark, data_dir), fare_range, distance_range)
 
 
@@ -178,6 +200,7 @@ def filter_rides_by_time(
     start: dt.datetime = dt.datetime(2024, 11, 1, tzinfo=UTC),
     until: dt.datetime = dt.datetime(2024, 12, 1, tzinfo=UTC),
 ) -> DataFrame:
+    """Rides starting in the half-open interval [start, until)."""
     return serving.filter_by_time(rides(spark, data_dir), start, until)
 
 
@@ -194,12 +217,14 @@ def lookup_ride_by_id(spark: SparkSession, data_dir: str, ride_id: str | None =
 
 
 def search_ride_id_tokens(spark: SparkSession, data_dir: str, token: str = "40417") -> DataFrame:
+    """Rides whose ride, driver or rider id has ``token`` as a dash-separated part, any case."""
     return serving.search_id_tokens(rides(spark, data_dir), token)
 
 
 def retain_recent_rides(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 6, 30, tzinfo=UTC)
 ) -> DataFrame:
+    """Rides ingested within the seven days before ``as_of``, as a retention rule."""
     return serving.retain_recent(rides(spark, data_dir), as_of, days=7)
 
 
@@ -214,14 +239,17 @@ def enrich_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_end_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start plus duration next to the stored end time, and whether they agree."""
     return quality.derive_end_times(rides(spark, data_dir))
 
 
 def price_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ride's stored fare next to the fare the tariff gives."""
     return quality.price_rides(rides(spark, data_dir), base=5, per_mile=2, per_minute=0.5)
 
 
 def ride_times_epoch_ms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start and end times as epoch milliseconds, as the wire format carries them."""
     r = rides(spark, data_dir)
     return r.select("ride_id", epoch_millis("start_time").alias("start_ms"), epoch_millis("end_time").alias("end_ms"))
 
@@ -245,22 +273,27 @@ def format_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_range_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides breaking the producer's ranges, with the broken rules named."""
     return quality.out_of_range_rides(rides(spark, data_dir))
 
 
 def city_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City spellings that differ only in case, outer spaces or Unicode form."""
     return quality.city_name_variants(rides(spark, data_dir))
 
 
 def dedup_exact_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct ride record, removing exact copies."""
     return quality.dedup_exact_rides(rides(spark, data_dir))
 
 
 def duplicate_ride_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride ids on several rows, with how many distinct records share each."""
     return quality.duplicate_ride_ids(rides(spark, data_dir))
 
 
 def latest_ride_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ride id, the most recently ingested row (an upsert by id)."""
     return quality.latest_ride_per_id(rides(spark, data_dir).select(*BRONZE_COLUMNS))
 
 
@@ -275,34 +308,42 @@ def cluster_rides_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and payload bytes arriving per minute, for throughput sizing."""
     return monitoring.arrival_rate_per_minute(messages(spark, data_dir))
 
 
 def partition_offsets_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: rows, offset range, gaps, arrival range, NULL payloads."""
     return monitoring.partition_offsets_summary(messages(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
+    """Accepted ride messages that arrived more than ``threshold_seconds`` after the ride ended."""
     return monitoring.late_arrivals(messages(spark, data_dir), threshold_seconds)
 
 
 def dead_letter_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected ride messages per arrival day and partition, for producer health."""
     return monitoring.dead_letter_daily_counts(messages(spark, data_dir))
 
 
 def reconcile_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages read, accepted and rejected per partition, to check ingest completeness."""
     return monitoring.reconcile_ingest_counts(messages(spark, data_dir))
 
 
 def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payload fields outside the ride schema, to watch for schema drift."""
     return monitoring.unknown_payload_fields(messages(spark, data_dir))
 
 
 def stamp_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accepted rides with the arrival time as epoch milliseconds."""
     return monitoring.stamp_ingestion_time(messages(spark, data_dir))
 
 
 def drop_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ride messages that carry a payload, envelopes unchanged."""
     return messages(spark, data_dir).where(F.col("value").isNotNull())
 
 
@@ -310,14 +351,17 @@ def drop_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_lifecycle_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle payloads decoded without a fixed schema."""
     return lifecycle.decode_lifecycle_dynamic(messages(spark, data_dir, "lifecycle_messages"))
 
 
 def lifecycle_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle events per arrival day with the lag from their stated time to arrival."""
     return lifecycle.lifecycle_arrival_lag(messages(spark, data_dir, "lifecycle_messages"))
 
 
 def lifecycle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle events per wall-clock day and exact event type."""
     return lifecycle.lifecycle_type_counts(lifecycle.lifecycle_events(messages(spark, data_dir, "lifecycle_messages")))
 
 
@@ -325,6 +369,7 @@ def lifecycle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, data_dir: str, name: str = "ride_ingest"):
+    """Run the JSON ride ingest over the ride topic into a fresh folder; return its paths."""
     root = new_work_dir(spark, name)
     paths = IngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
     run_ride_json_ingest(spark, table_path(data_dir, "ride_messages"), paths)
@@ -389,6 +434,7 @@ def ride_topic_from_latest(
 
 
 def _standing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Run one standing aggregate over the ride topic and read its result."""
     configure(spark)
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, f"live_{name}")
@@ -400,14 +446,17 @@ def _standing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def live_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City metrics kept up to date from the ride topic stream."""
     return _standing(spark, data_dir, "city_metrics")
 
 
 def live_hourly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides per city and hour kept up to date from the ride topic stream."""
     return _standing(spark, data_dir, "hourly_patterns")
 
 
 def live_driver_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Driver metrics kept up to date from the ride topic stream, changed drivers only per batch."""
     return _standing(spark, data_dir, "driver_metrics")
 
 
@@ -520,7 +569,8 @@ def ingest_ride_avro(
     """Stream the Avro topic from the positions held at the first start; rides read back."""
     root = new_work_dir(spark, "avro_ingest")
     paths = AvroIngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
-    start_avro_ingest(spark, table_path(data_dir, "avro_ride_messages"), paths, first_start, trigger=None).await_termination()
+    group = start_avro_ingest(spark, table_path(data_dir, "avro_ride_messages"), paths, first_start, trigger=None)
+    group.await_termination()
     return spark.read.parquet(paths.table).select(*RIDE_COLUMNS)
 
 
@@ -535,16 +585,20 @@ def publish_rides_avro(spark: SparkSession, data_dir: str, topic: str = "ride-ev
 
 
 def tip_metrics_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, tipped rides, mean tip and tip share of fares per city."""
     return metrics.tip_metrics_by_city(rides(spark, data_dir))
 
 
 def driver_daily_earnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, fares, tips and minutes driven per driver and UTC day."""
     return metrics.driver_daily_earnings(rides(spark, data_dir))
 
 
 def canonical_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City metrics with spelling variants merged under one canonical name."""
     return metrics.canonical_city_metrics(rides(spark, data_dir))
 
 
 def ingest_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and ride-end-to-ingestion lag per ingestion day."""
     return monitoring.ingest_latency_by_day(rides(spark, data_dir))
