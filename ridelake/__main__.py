@@ -37,7 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     names = job_names()
     if args.list:
-        print("\n".join(names))
+        for name in names:
+            doc = (inspect.getdoc(getattr(jobs, name)) or "").split("\n")[0]
+            print(f"{name:32s} {doc}")
         return 0
     if args.job not in names or not args.data_dir:
         parser.error(f"give a job ({', '.join(names)}) and a data folder")

@@ -9,7 +9,7 @@ from ridelake.__main__ import job_names, main
 
 def test_lists_every_job(capsys):
     assert main(["--list"]) == 0
-    listed = capsys.readouterr().out.split()
+    listed = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert listed == job_names()
     assert {"city_metrics", "ingest_ride_json", "lookup_ride_by_id"} <= set(listed)
 
