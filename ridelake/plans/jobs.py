@@ -51,10 +51,15 @@ def rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "bronze_rides"))
 
 
-def messages(spark: SparkSession, data_dir: str, name: str = "ride_messages") -> DataFrame:
-    """A topic of a data folder as message envelopes."""
+def messages(spark: SparkSession, data_dir: str, name: str = "ride_messages", decoding: bool = False) -> DataFrame:
+    """A topic of a data folder as message envelopes.
+
+    With ``decoding`` the messages are spread over every core when the
+    topic arrives in fewer splits than cores, as payload decoding is CPU work.
+    """
     configure(spark)
-    return topics.read_topic(spark, table_path(data_dir, name))
+    envelopes = topics.read_topic(spark, table_path(data_dir, name))
+    return topics.spread_for_decoding(envelopes) if decoding else envelopes
 
 
 # --- aggregates -------------------------------------------------------------
@@ -319,27 +324,27 @@ def partition_offsets_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Accepted ride messages that arrived more than ``threshold_seconds`` after the ride ended."""
-    return monitoring.late_arrivals(messages(spark, data_dir), threshold_seconds)
+    return monitoring.late_arrivals(messages(spark, data_dir, decoding=True), threshold_seconds)
 
 
 def dead_letter_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected ride messages per arrival day and partition, for producer health."""
-    return monitoring.dead_letter_daily_counts(messages(spark, data_dir))
+    return monitoring.dead_letter_daily_counts(messages(spark, data_dir, decoding=True))
 
 
 def reconcile_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages read, accepted and rejected per partition, to check ingest completeness."""
-    return monitoring.reconcile_ingest_counts(messages(spark, data_dir))
+    return monitoring.reconcile_ingest_counts(messages(spark, data_dir, decoding=True))
 
 
 def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload fields outside the ride schema, to watch for schema drift."""
-    return monitoring.unknown_payload_fields(messages(spark, data_dir))
+    return monitoring.unknown_payload_fields(messages(spark, data_dir, decoding=True))
 
 
 def stamp_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rides with the arrival time as epoch milliseconds."""
-    return monitoring.stamp_ingestion_time(messages(spark, data_dir))
+    return monitoring.stamp_ingestion_time(messages(spark, data_dir, decoding=True))
 
 
 def drop_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,17 +357,19 @@ def drop_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_lifecycle_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle payloads decoded without a fixed schema."""
-    return lifecycle.decode_lifecycle_dynamic(messages(spark, data_dir, "lifecycle_messages"))
+    return lifecycle.decode_lifecycle_dynamic(messages(spark, data_dir, "lifecycle_messages", decoding=True))
 
 
 def lifecycle_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle events per arrival day with the lag from their stated time to arrival."""
-    return lifecycle.lifecycle_arrival_lag(messages(spark, data_dir, "lifecycle_messages"))
+    return lifecycle.lifecycle_arrival_lag(messages(spark, data_dir, "lifecycle_messages", decoding=True))
 
 
 def lifecycle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle events per wall-clock day and exact event type."""
-    return lifecycle.lifecycle_type_counts(lifecycle.lifecycle_events(messages(spark, data_dir, "lifecycle_messages")))
+    return lifecycle.lifecycle_type_counts(
+        lifecycle.lifecycle_events(messages(spark, data_dir, "lifecycle_messages", decoding=True))
+    )
 
 
 # --- streams ------------------------------------------------------------------
@@ -541,7 +548,8 @@ def decode_ride_avro_permissive(spark: SparkSession, data_dir: str) -> DataFrame
     error) go to a dead-letter table and the answer is read.
     """
     root = new_work_dir(spark, "avro_permissive")
-    decode_avro_messages(messages(spark, data_dir, "avro_ride_messages"), "bare").write.parquet(f"{root}/decoded")
+    msgs = messages(spark, data_dir, "avro_ride_messages", decoding=True)
+    decode_avro_messages(msgs, "bare").write.parquet(f"{root}/decoded")
     decoded = spark.read.parquet(f"{root}/decoded")
     decoded.where(~F.col("accepted")).select(*ENVELOPE_COLUMNS, "error").write.parquet(f"{root}/dead_letters")
     return decoded.select("partition", "offset", F.col("accepted").alias("decoded"), *RIDE_COLUMNS)
@@ -554,7 +562,7 @@ def decode_avro_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     their error to a report table beside the decoded records.
     """
     root = new_work_dir(spark, "avro_containers")
-    msgs = messages(spark, data_dir, "avro_ride_messages").where(is_container(F.col("value")))
+    msgs = messages(spark, data_dir, "avro_ride_messages", decoding=True).where(is_container(F.col("value")))
     decode_avro_messages(msgs, "container").write.parquet(f"{root}/decoded")
     decoded = spark.read.parquet(f"{root}/decoded")
     decoded.where(~F.col("accepted")).select("partition", "offset", "error").write.parquet(f"{root}/unreadable")
