@@ -379,7 +379,8 @@ def _ingest(spark: SparkSession, data_dir: str, name: str = "ride_ingest"):
     """Run the JSON ride ingest over the ride topic into a fresh folder; return its paths."""
     root = new_work_dir(spark, name)
     paths = IngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
-    run_ride_json_ingest(spark, table_path(data_dir, "ride_messages"), paths)
+    topic = table_path(data_dir, "ride_messages")
+    run_ride_json_ingest(spark, topic, paths, min_partitions=topics.needed_min_partitions(spark, topic))
     return paths
 
 

@@ -68,18 +68,34 @@ def spread_for_decoding(messages: DataFrame) -> DataFrame:
     return messages.repartition(cores)
 
 
+def needed_min_partitions(spark: SparkSession, source: TopicSource | str) -> int | None:
+    """Cores to spread a stream over when the topic splits into fewer tasks, else None.
+
+    The same rule as ``spread_for_decoding``, decided once from the topic as
+    it stands; large topics need no spreading.
+    """
+    src = TopicSource(source) if isinstance(source, str) else source
+    if src.fmt == "kafka":
+        return None
+    cores = spark.sparkContext.defaultParallelism
+    return cores if read_topic(spark, src).rdd.getNumPartitions() < cores else None
+
+
 def stream_topic(
     spark: SparkSession,
     source: TopicSource | str,
     max_per_trigger: int | None = None,
     starting: str = "earliest",
     max_bytes_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic as a stream of envelopes, from its oldest message, headers included.
 
     ``max_per_trigger`` caps each micro-batch: offsets (messages) for Kafka,
     files for an envelope folder. ``max_bytes_per_trigger`` caps an
-    envelope folder's micro-batches by file bytes instead.
+    envelope folder's micro-batches by file bytes instead. ``min_partitions``
+    spreads each micro-batch over at least that many tasks: Kafka splits its
+    offset ranges (no shuffle); an envelope folder is shuffled round-robin.
     """
     src = TopicSource(source) if isinstance(source, str) else source
     if src.fmt == "kafka":
@@ -89,13 +105,16 @@ def stream_topic(
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load().select(*ENVELOPE_COLUMNS)
     reader = spark.readStream.schema(ENVELOPE_SCHEMA).format(src.fmt)
     if max_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    return reader.load(_stream_path(src.path)).select(*ENVELOPE_COLUMNS)
+    stream = reader.load(_stream_path(src.path)).select(*ENVELOPE_COLUMNS)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def start_positions(messages: DataFrame, first_start) -> DataFrame:
