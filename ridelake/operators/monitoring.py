@@ -15,7 +15,10 @@ def arrival_rate_per_minute(messages: DataFrame) -> DataFrame:
     return (
         messages.select(F.date_trunc("minute", "timestamp").alias("minute"), F.octet_length("value").alias("_bytes"))
         .groupBy("minute")
-        .agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("payload_bytes"))
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.coalesce(F.sum("_bytes"), F.lit(0)).cast("bigint").alias("payload_bytes"),
+        )
     )
 
 
