@@ -441,13 +441,19 @@ def ride_topic_from_latest(
     return spark.read.parquet(f"{root}/envelopes").select(*ENVELOPE_COLUMNS)
 
 
+def _ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ride topic as a stream, spread over every core when it has few splits."""
+    topic = table_path(data_dir, "ride_messages")
+    return topics.stream_topic(spark, topic, min_partitions=topics.needed_min_partitions(spark, topic))
+
+
 def _standing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Run one standing aggregate over the ride topic and read its result."""
     configure(spark)
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, f"live_{name}")
     aggregate, keys = live.LIVE_AGGREGATES[name]
-    stream = decode_rides(topics.stream_topic(spark, table_path(data_dir, "ride_messages")))
+    stream = decode_rides(_ride_stream(spark, data_dir))
     q = live.start_standing_aggregate(aggregate(stream), f"{root}/{name}", f"{root}/{name}_checkpoint")
     q.awaitTermination()
     return live.read_standing(spark, f"{root}/{name}", keys)
@@ -473,7 +479,7 @@ def windowed_rides_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, "windowed_rides")
-    stream = decode_rides(topics.stream_topic(spark, table_path(data_dir, "ride_messages")))
+    stream = decode_rides(_ride_stream(spark, data_dir))
     q = live.start_standing_aggregate(live.hourly_windows(stream), f"{root}/windows", f"{root}/windows_checkpoint")
     q.awaitTermination()
     return live.read_standing(spark, f"{root}/windows", ["window_start", "city"])
@@ -485,7 +491,7 @@ def dedup_rides_by_id_stream(spark: SparkSession, data_dir: str, delay: str = "1
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, "dedup_stream")
     stream = live.dedup_by_id_within_watermark(
-        decode_rides(topics.stream_topic(spark, table_path(data_dir, "ride_messages"))), delay
+        decode_rides(_ride_stream(spark, data_dir)), delay
     )
     q = (
         stream.writeStream.format("parquet").option("path", f"{root}/rides")
