@@ -584,7 +584,9 @@ def ingest_ride_avro(
     """Stream the Avro topic from the positions held at the first start; rides read back."""
     root = new_work_dir(spark, "avro_ingest")
     paths = AvroIngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
-    group = start_avro_ingest(spark, table_path(data_dir, "avro_ride_messages"), paths, first_start, trigger=None)
+    topic = table_path(data_dir, "avro_ride_messages")
+    spread = topics.needed_min_partitions(spark, topic)
+    group = start_avro_ingest(spark, topic, paths, first_start, trigger=None, min_partitions=spread)
     group.await_termination()
     return spark.read.parquet(paths.table).select(*RIDE_COLUMNS)
 

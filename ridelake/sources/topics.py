@@ -176,6 +176,7 @@ def stream_from_first_start(
     first_start,
     store_path: str,
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The topic as a stream skipping what was present at ``first_start``.
 
@@ -198,9 +199,12 @@ def stream_from_first_start(
         )
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         return reader.load().select(*ENVELOPE_COLUMNS)
     positions = saved_start_positions(spark, read_topic(spark, src), first_start, store_path)
-    return after_positions(stream_topic(spark, src, max_per_trigger=max_per_trigger), positions)
+    stream = stream_topic(spark, src, max_per_trigger=max_per_trigger, min_partitions=min_partitions)
+    return after_positions(stream, positions)
 
 
 def _next_offsets(spark: SparkSession, path: str) -> DataFrame | None:
