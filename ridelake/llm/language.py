@@ -12,6 +12,7 @@ in equal parts from all languages; only its feature counts reach the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -222,7 +223,7 @@ def detect_language(documents: DataFrame, model: LanguageModel | None, text: str
     unknown = F.lit(model is None) | ~F.coalesce(F.col(text).rlike(ANY_LETTER), F.lit(False))
     if model is None:
         return documents.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0)})
-    guess = _guess(documents.sparkSession.sparkContext.broadcast(model))(F.col(text))
+    guess = _guess(model)(F.col(text))
     out = documents.withColumn("_guess", guess)
     return out.withColumns(
         {
@@ -232,11 +233,11 @@ def detect_language(documents: DataFrame, model: LanguageModel | None, text: str
     ).drop("_guess")
 
 
-def _guess(model) -> Column:
+def _guess(model: LanguageModel) -> Callable[..., Column]:
     @F.arrow_udf("language string, score double")
     def guess(texts: pa.Array) -> pa.Array:
-        languages = pa.array(model.value.languages)
-        found = [model.value.predict(texts.slice(a, n)) for a, n in text_blocks(texts)]
+        languages = pa.array(model.languages)
+        found = [model.predict(texts.slice(a, n)) for a, n in text_blocks(texts)]
         which = np.concatenate([x for x, _ in found]) if found else np.zeros(0, np.int64)
         score = np.concatenate([x for _, x in found]) if found else np.zeros(0)
         return pa.StructArray.from_arrays([languages.take(pa.array(which)), pa.array(score)], ["language", "score"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.bpe import token_digests
+from ridelake.llm.decontamination import find_leaks
 from ridelake.llm.language import detect_language, train_language_model
 from ridelake.llm.licenses import scan_licenses
 
@@ -42,3 +43,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = train_language_model(documents.where(~held_out()))
     rows = documents.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "text")
     return detect_language(rows, model).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with a copy of a benchmark item: one row per document and item."""
+    found = find_leaks(documents_of(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
