@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from ridelake.llm.words import text_blocks
 
@@ -21,7 +22,7 @@ def map_blocks(
     df: DataFrame, column: str, function: Callable[[pa.RecordBatch], dict | None], schema: str
 ) -> DataFrame:
     """``function`` turns each block of rows into columns (name to array) of ``schema``; None adds no rows."""
-    names = [part.strip().split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, column):

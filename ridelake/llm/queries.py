@@ -11,6 +11,7 @@ from ridelake.llm.bpe import token_digests
 from ridelake.llm.decontamination import find_leaks
 from ridelake.llm.language import detect_language, train_language_model
 from ridelake.llm.licenses import scan_licenses
+from ridelake.llm.near_copies import group_near_copies
 
 
 def documents_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,3 +50,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with a copy of a benchmark item: one row per document and item."""
     found = find_leaks(documents_of(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.*")
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-copy class of every document."""
+    return group_near_copies(documents_of(spark, folder))
