@@ -12,6 +12,7 @@ from ridelake.llm.decontamination import find_leaks
 from ridelake.llm.language import detect_language, train_language_model
 from ridelake.llm.licenses import scan_licenses
 from ridelake.llm.near_copies import group_near_copies
+from ridelake.llm.repeats import remove_repeats
 
 
 def documents_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,3 +56,10 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The near-copy class of every document."""
     return group_near_copies(documents_of(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in repeated passages, and a digest of the words kept."""
+    kept = remove_repeats(documents_of(spark, folder).select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
