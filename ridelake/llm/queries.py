@@ -12,6 +12,7 @@ from ridelake.llm.decontamination import find_leaks
 from ridelake.llm.language import detect_language, train_language_model
 from ridelake.llm.licenses import scan_licenses
 from ridelake.llm.near_copies import group_near_copies
+from ridelake.llm.pages import extract_articles
 from ridelake.llm.repeats import remove_repeats
 
 
@@ -63,3 +64,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     kept = remove_repeats(documents_of(spark, folder).select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    return extract_articles(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"))
