@@ -158,7 +158,7 @@ def _decimals(size: int) -> Strings:
 
 
 def encode_documents(documents: DataFrame, vocabulary: str, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """Token ids of every document: the id column and ``ids array<int>``.
+    """Token ids of every document: the id, ``ids array<int>`` and whether they decode to the ``exact`` text.
 
     ``vocabulary`` is a tokenizer's JSON file that every executor can read.
     A NULL or empty text has an empty array. Repeated rows are encoded each;
@@ -167,13 +167,18 @@ def encode_documents(documents: DataFrame, vocabulary: str, doc: str = "doc_id",
 
     def encode(block: pa.RecordBatch) -> dict:
         pairs = byte_pairs(vocabulary)
-        ids = [pairs.encode(t or "") for t in block.column(1).to_pylist()]
+        texts = [t or "" for t in block.column(1).to_pylist()]
+        ids = [pairs.encode(t) for t in texts]
         ends = np.cumsum([0, *map(len, ids)])
         values = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        return {"doc": block.column(0), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))}
+        return {
+            "doc": block.column(0),
+            "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values)),
+            "exact": [pairs.decode(i) == t for i, t in zip(ids, texts, strict=True)],
+        }
 
     rows = documents.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
-    return map_blocks(rows, "text", encode, "doc long, ids array<int>").withColumnRenamed("doc", doc)
+    return map_blocks(rows, "text", encode, "doc long, ids array<int>, exact boolean").withColumnRenamed("doc", doc)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str, doc: str = "doc_id", ids: str = "ids") -> DataFrame:
