@@ -169,11 +169,15 @@ def _windows(block: pa.RecordBatch) -> dict:
     }
 
 
+def _by_key(rows: DataFrame) -> DataFrame:
+    """Name passages by 96 bits each, so that their texts needn't be shuffled again."""
+    return rows.withColumn("passage", F.struct(F.xxhash64("passage").alias("a"), F.crc32("passage").alias("b")))
+
+
 def _crowded_windows(passages: DataFrame) -> DataFrame:
     """The repeated windows of passages from crowded anchors, counted over all tasks."""
-    windows = map_blocks(
-        passages.select("passage", "times"), "passage", _windows, "passage binary, place long, times long, a long, b long"
-    )
+    schema = "passage binary, place long, times long, a long, b long"
+    windows = _by_key(map_blocks(passages.select("passage", "times"), "passage", _windows, schema))
     often = windows.groupBy("a", "b").agg(F.sum("times").alias("total")).where("total > 1")
     return windows.join(often, ["a", "b"]).select("passage", F.col("place").alias("low"), F.col("place").alias("high"))
 
@@ -232,8 +236,8 @@ def repeated_spans(documents: DataFrame, text: str = "text") -> DataFrame:
     crowded = sizes.where(F.col("different") > SHARD_PASSAGES).select("anchor")
     shards = reference.join(crowded, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
     matched = shards.select("anchor", "passage", "times").mapInArrow(_match_shards, "passage binary, low long, high long")
-    matched = matched.union(_crowded_windows(reference.join(crowded, "anchor", "left_semi")))
-    spans = passages.select("key", "start", "passage").join(matched, "passage")
+    matched = _by_key(matched).union(_crowded_windows(reference.join(crowded, "anchor", "left_semi")))
+    spans = _by_key(passages.select("passage", "key", "start")).join(matched, "passage")
     span = F.struct((F.col("start") + F.col("low")).alias("low"), (F.col("start") + F.col("high") + WINDOW_WORDS).alias("high"))
     return spans.groupBy("key").agg(F.collect_list(span).alias("spans"))
 
