@@ -253,13 +253,13 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     names = [c for c in documents.columns if c not in ("n_words", "n_removed")]
     rows = documents.select(F.struct(*names).alias("row"), text_key(F.col(text)).alias("key"), F.col(text).alias("text"))
     rows = rows.join(saved(repeated_spans(documents, text), "spans"), "key", "left")
-    cut = _cut(F.col("text"), F.col("spans.low"), F.col("spans.high"))
+    cut = F.arrow_udf(_cut, "text string, n_words long, n_removed long")
+    cut = cut(F.col("text"), F.col("spans.low"), F.col("spans.high"))
     rows = rows.select("row", cut.alias("cut"))
     kept = [F.col("cut.text").alias(text) if c == text else F.col("row")[c].alias(c) for c in names]
     return rows.select(*kept, "cut.n_words", "cut.n_removed")
 
 
-@F.arrow_udf("text string, n_words long, n_removed long")
 def _cut(texts: pa.Array, lows: pa.Array, highs: pa.Array) -> pa.Array:
     out, total, removed = [], [], []
     for start, length in text_blocks(texts):
