@@ -48,8 +48,12 @@ def ride_date(time_col: ColumnOrName = "start_time") -> Column:
 
 
 def derive_end_time(start_col: ColumnOrName = "start_time", minutes_col: ColumnOrName = "duration_minutes") -> Column:
-    """Start plus a whole number of minutes; negative minutes go back in time."""
-    return F.timestamp_add("MINUTE", _col(minutes_col), _col(start_col))
+    """Start plus a whole number of minutes; negative minutes go back in time.
+
+    NULL where the end lies beyond the timestamp range.
+    """
+    minutes = F.make_dt_interval(F.lit(0), F.lit(0), _col(minutes_col).cast("int"))
+    return F.try_add(_col(start_col), minutes)
 
 
 def truncate_time(grain: str, time_col: ColumnOrName) -> Column:

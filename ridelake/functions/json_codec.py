@@ -1,9 +1,10 @@
 """JSON payloads of ride messages: decode with accept/reject, and encode.
 
 A message is accepted when its value is one JSON object whose present
-fields fit the ride schema: text fields take strings (a number or other
-scalar becomes its text), times and minutes take JSON integers, distance and
-fare take JSON numbers or the strings "NaN" / "Infinity". Anything else --
+fields fit the ride schema: text fields take strings or numbers (a number
+becomes its text), times and minutes take JSON integers, distance and fare
+take JSON numbers or the strings "NaN", "Infinity" and "-Infinity". Anything else --
+booleans, objects or arrays in ride fields,
 NULL, empty or blank values, broken or truncated JSON, a non-object,
 quoted or fractional integers, ISO-string times, bytes that are not UTF-8 --
 is rejected. Unknown fields are ignored and names are case-sensitive.
@@ -35,16 +36,46 @@ JSON_OPTIONS = {
     "columnNameOfCorruptRecord": CORRUPT_COLUMN,
     "allowSingleQuotes": "false",
     "allowUnquotedFieldNames": "false",
+    "allowNonNumericNumbers": "false",
 }
 
+_NUMBERS = "(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)"
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+
 
 def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
 
 
-def parse_payload(value_col: Column, wire_schema: T.StructType = RIDE_WIRE_SCHEMA) -> Column:
-    """``from_json`` of the payload bytes; the struct carries the corrupt column."""
-    return F.from_json(value_col.cast("string"), _with_corrupt(wire_schema), JSON_OPTIONS)
+def parse_payload(
+    value_col: Column, wire_schema: T.StructType = RIDE_WIRE_SCHEMA, numbers_as_text: bool = True
+) -> Column:
+    """The payload as a struct of the wire schema that carries the corrupt column.
+
+    Text and float fields are parsed as VARIANT first, which keeps their JSON
+    type: ``from_json`` would turn an object or ``true`` into text. A field of
+    the wrong type sets the corrupt column, like a syntax error.
+    """
+    loose = [isinstance(f.dataType, (T.StringType, T.FloatType)) for f in wire_schema]
+    fields = [T.StructField(f.name, T.VariantType() if v else f.dataType) for f, v in zip(wire_schema, loose)]
+    parsed = F.from_json(value_col.cast("string"), _with_corrupt(T.StructType(fields)), JSON_OPTIONS)
+
+    def typed(row: Column) -> Column:
+        fits, columns = F.lit(True), []
+        for field, variant in zip(wire_schema, loose):
+            value = row.getField(field.name)
+            if variant:
+                kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+                is_text = isinstance(field.dataType, T.StringType)
+                string_fits = (kind == "STRING") & (F.lit(True) if is_text else text.isin(*_NOT_FINITE))
+                number_fits = kind.rlike(f"^{_NUMBERS}$") if numbers_as_text or not is_text else F.lit(False)
+                fits = fits & F.coalesce((kind == "VOID") | string_fits | number_fits, F.lit(True))
+                value = text if is_text else text.try_cast(field.dataType)
+            columns.append(value.alias(field.name))
+        corrupt = F.coalesce(row.getField(CORRUPT_COLUMN), F.when(~fits, F.lit("misfit")))
+        return F.when(row.isNotNull(), F.struct(*columns, corrupt.alias(CORRUPT_COLUMN)))
+
+    return F.get(F.transform(F.array(parsed), typed), F.lit(0))
 
 
 def is_accepted(parsed: Column, value_col: Column | None = None) -> Column:

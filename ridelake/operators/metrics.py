@@ -222,16 +222,16 @@ def approx_fare_quantiles_by_city(rides: DataFrame, accuracy: int = 10000) -> Da
 def tip_metrics_by_city(rides: DataFrame) -> DataFrame:
     """Per city: rides, rides with a positive tip, mean tip and tips as a share of fares.
 
-    ``tip_share`` is total tips over total fares across rows carrying both.
+    ``tip_share`` is total tips over total fares across rows carrying both,
+    NULL where the fares sum to zero.
     """
     both = F.col("tip_usd").isNotNull() & F.col("fare_usd").isNotNull()
     return rides.groupBy("city").agg(
         F.count(F.lit(1)).alias("rides"),
         F.count_if(F.col("tip_usd") > 0).alias("tipped_rides"),
         _mean("tip_usd").alias("avg_tip"),
-        (
-            F.sum(F.when(both, F.col("tip_usd").cast("double")))
-            / F.sum(F.when(both, F.col("fare_usd").cast("double")))
+        F.try_divide(
+            F.sum(F.when(both, F.col("tip_usd").cast("double"))), F.sum(F.when(both, F.col("fare_usd").cast("double")))
         ).alias("tip_share"),
     )
 

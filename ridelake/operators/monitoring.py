@@ -58,7 +58,8 @@ def late_arrivals(messages: DataFrame, threshold_seconds: int = 3600) -> DataFra
     """Accepted ride messages that arrived more than the threshold after the ride ended."""
     decoded = decode_envelopes(messages).where(F.col("_accepted"))
     end_time = from_epoch_millis(F.col("_ride.end_time"))
-    lateness = (F.unix_micros("timestamp") - F.unix_micros(end_time)).cast("long")
+    # As decimals, times at the ends of the timestamp range can't overflow.
+    lateness = F.unix_micros("timestamp").cast("decimal(20,0)") - F.unix_micros(end_time).cast("decimal(20,0)")
     rows = decoded.select(
         "partition",
         "offset",
@@ -66,7 +67,6 @@ def late_arrivals(messages: DataFrame, threshold_seconds: int = 3600) -> DataFra
         F.col("_ride.city").alias("city"),
         end_time.alias("end_time"),
         F.col("timestamp").alias("arrived_at"),
-        # Java long division truncates toward zero.
         (lateness / F.lit(1_000_000)).cast("long").alias("lateness_seconds"),
     )
     return rows.where(F.col("end_time").isNotNull() & (F.col("lateness_seconds") > threshold_seconds))
@@ -139,7 +139,7 @@ def ingest_latency_by_day(rides: DataFrame, late_after_seconds: int = 3600) -> D
     Lag statistics cover rows with an end time; ``late_rides`` counts lags
     above ``late_after_seconds``.
     """
-    lag = (F.unix_micros("ingestion_time") - F.unix_micros("end_time")) / F.lit(1_000_000.0)
+    lag = (F.unix_micros("ingestion_time").cast("double") - F.unix_micros("end_time")) / F.lit(1_000_000.0)
     return (
         rides.select(F.to_date("ingestion_time").alias("ingest_date"), lag.alias("_lag"))
         .groupBy("ingest_date")

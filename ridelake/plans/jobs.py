@@ -51,15 +51,10 @@ def rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "bronze_rides"))
 
 
-def messages(spark: SparkSession, data_dir: str, name: str = "ride_messages", decoding: bool = False) -> DataFrame:
-    """A topic of a data folder as message envelopes.
-
-    With ``decoding`` the messages are spread over every core when the
-    topic arrives in fewer splits than cores, as payload decoding is CPU work.
-    """
+def messages(spark: SparkSession, data_dir: str, name: str = "ride_messages") -> DataFrame:
+    """A topic of a data folder as message envelopes."""
     configure(spark)
-    envelopes = topics.read_topic(spark, table_path(data_dir, name))
-    return topics.spread_for_decoding(envelopes) if decoding else envelopes
+    return topics.read_topic(spark, table_path(data_dir, name))
 
 
 # --- aggregates -------------------------------------------------------------
@@ -305,8 +300,10 @@ def latest_ride_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_rides_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rides table rewritten in time order by ride date, read back."""
     out = new_work_dir(spark, "clustered_rides")
-    tables.cluster_rides_by_time(rides(spark, data_dir), out)
-    return spark.read.parquet(out)
+    source = rides(spark, data_dir)
+    tables.cluster_rides_by_time(source, out)
+    # Without a schema, ride_date would be guessed from folder names, and void if all are NULL.
+    return spark.read.schema(source.schema.add("ride_date", "date")).parquet(out)
 
 
 # --- message monitoring -------------------------------------------------------
@@ -324,27 +321,27 @@ def partition_offsets_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str, threshold_seconds: int = 3600) -> DataFrame:
     """Accepted ride messages that arrived more than ``threshold_seconds`` after the ride ended."""
-    return monitoring.late_arrivals(messages(spark, data_dir, decoding=True), threshold_seconds)
+    return monitoring.late_arrivals(messages(spark, data_dir), threshold_seconds)
 
 
 def dead_letter_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected ride messages per arrival day and partition, for producer health."""
-    return monitoring.dead_letter_daily_counts(messages(spark, data_dir, decoding=True))
+    return monitoring.dead_letter_daily_counts(messages(spark, data_dir))
 
 
 def reconcile_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages read, accepted and rejected per partition, to check ingest completeness."""
-    return monitoring.reconcile_ingest_counts(messages(spark, data_dir, decoding=True))
+    return monitoring.reconcile_ingest_counts(messages(spark, data_dir))
 
 
 def unknown_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payload fields outside the ride schema, to watch for schema drift."""
-    return monitoring.unknown_payload_fields(messages(spark, data_dir, decoding=True))
+    return monitoring.unknown_payload_fields(messages(spark, data_dir))
 
 
 def stamp_ingestion_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted rides with the arrival time as epoch milliseconds."""
-    return monitoring.stamp_ingestion_time(messages(spark, data_dir, decoding=True))
+    return monitoring.stamp_ingestion_time(messages(spark, data_dir))
 
 
 def drop_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,18 +354,18 @@ def drop_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_lifecycle_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle payloads decoded without a fixed schema."""
-    return lifecycle.decode_lifecycle_dynamic(messages(spark, data_dir, "lifecycle_messages", decoding=True))
+    return lifecycle.decode_lifecycle_dynamic(messages(spark, data_dir, "lifecycle_messages"))
 
 
 def lifecycle_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle events per arrival day with the lag from their stated time to arrival."""
-    return lifecycle.lifecycle_arrival_lag(messages(spark, data_dir, "lifecycle_messages", decoding=True))
+    return lifecycle.lifecycle_arrival_lag(messages(spark, data_dir, "lifecycle_messages"))
 
 
 def lifecycle_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifecycle events per wall-clock day and exact event type."""
     return lifecycle.lifecycle_type_counts(
-        lifecycle.lifecycle_events(messages(spark, data_dir, "lifecycle_messages", decoding=True))
+        lifecycle.lifecycle_events(messages(spark, data_dir, "lifecycle_messages"))
     )
 
 
@@ -380,7 +377,7 @@ def _ingest(spark: SparkSession, data_dir: str, name: str = "ride_ingest"):
     root = new_work_dir(spark, name)
     paths = IngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
     topic = table_path(data_dir, "ride_messages")
-    run_ride_json_ingest(spark, topic, paths, min_partitions=topics.needed_min_partitions(spark, topic))
+    run_ride_json_ingest(spark, topic, paths)
     return paths
 
 
@@ -442,9 +439,9 @@ def ride_topic_from_latest(
 
 
 def _ride_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ride topic as a stream, spread over every core when it has few splits."""
+    """The ride topic as a stream."""
     topic = table_path(data_dir, "ride_messages")
-    return topics.stream_topic(spark, topic, min_partitions=topics.needed_min_partitions(spark, topic))
+    return topics.stream_topic(spark, topic)
 
 
 def _standing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -555,7 +552,7 @@ def decode_ride_avro_permissive(spark: SparkSession, data_dir: str) -> DataFrame
     error) go to a dead-letter table and the answer is read.
     """
     root = new_work_dir(spark, "avro_permissive")
-    msgs = messages(spark, data_dir, "avro_ride_messages", decoding=True)
+    msgs = messages(spark, data_dir, "avro_ride_messages")
     decode_avro_messages(msgs, "bare").write.parquet(f"{root}/decoded")
     decoded = spark.read.parquet(f"{root}/decoded")
     decoded.where(~F.col("accepted")).select(*ENVELOPE_COLUMNS, "error").write.parquet(f"{root}/dead_letters")
@@ -569,7 +566,7 @@ def decode_avro_containers(spark: SparkSession, data_dir: str) -> DataFrame:
     their error to a report table beside the decoded records.
     """
     root = new_work_dir(spark, "avro_containers")
-    msgs = messages(spark, data_dir, "avro_ride_messages", decoding=True).where(is_container(F.col("value")))
+    msgs = messages(spark, data_dir, "avro_ride_messages").where(is_container(F.col("value")))
     decode_avro_messages(msgs, "container").write.parquet(f"{root}/decoded")
     decoded = spark.read.parquet(f"{root}/decoded")
     decoded.where(~F.col("accepted")).select("partition", "offset", "error").write.parquet(f"{root}/unreadable")
@@ -585,8 +582,7 @@ def ingest_ride_avro(
     root = new_work_dir(spark, "avro_ingest")
     paths = AvroIngestPaths(table=f"{root}/rides", dead_letters=f"{root}/dead_letters")
     topic = table_path(data_dir, "avro_ride_messages")
-    spread = topics.needed_min_partitions(spark, topic)
-    group = start_avro_ingest(spark, topic, paths, first_start, trigger=None, min_partitions=spread)
+    group = start_avro_ingest(spark, topic, paths, first_start, trigger=None)
     group.await_termination()
     return spark.read.parquet(paths.table).select(*RIDE_COLUMNS)
 

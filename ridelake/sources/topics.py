@@ -53,34 +53,6 @@ def read_topic(spark: SparkSession, source: TopicSource | str) -> DataFrame:
     return spark.read.schema(ENVELOPE_SCHEMA).format(src.fmt).load(src.path).select(*ENVELOPE_COLUMNS)
 
 
-def spread_for_decoding(messages: DataFrame) -> DataFrame:
-    """Spread messages over every core when the input arrives in fewer splits.
-
-    Decoding payloads is CPU work, while a small topic file may hold only
-    one or two Parquet row groups and so scan as one or two tasks. A
-    round-robin shuffle of the (column-pruned) messages then lets every
-    core decode. Large topics split into many more tasks than cores and are
-    returned unchanged, with no shuffle.
-    """
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() >= cores:
-        return messages
-    return messages.repartition(cores)
-
-
-def needed_min_partitions(spark: SparkSession, source: TopicSource | str) -> int | None:
-    """Cores to spread a stream over when the topic splits into fewer tasks, else None.
-
-    The same rule as ``spread_for_decoding``, decided once from the topic as
-    it stands; large topics need no spreading.
-    """
-    src = TopicSource(source) if isinstance(source, str) else source
-    if src.fmt == "kafka":
-        return None
-    cores = spark.sparkContext.defaultParallelism
-    return cores if read_topic(spark, src).rdd.getNumPartitions() < cores else None
-
-
 def stream_topic(
     spark: SparkSession,
     source: TopicSource | str,

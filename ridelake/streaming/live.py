@@ -45,14 +45,23 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def hourly_windows(rides: DataFrame, window: str = "1 hour") -> DataFrame:
-    """Rides and mean fare per city per tumbling window of start time."""
-    grouped = rides.where(F.col("start_time").isNotNull()).groupBy(F.window("start_time", window), "city")
+def hourly_windows(rides: DataFrame) -> DataFrame:
+    """Rides and mean fare per city and hour of start time.
+
+    Hours are cut from the microseconds, as ``window`` and ``date_trunc``
+    fail on times at the ends of the timestamp range. There the first hour
+    starts with the ride itself, and the last hour's end is NULL.
+    """
+    micros = F.unix_micros("start_time")
+    start = F.coalesce(F.try_subtract(micros, F.pmod(micros, F.lit(3_600_000_000))), micros)
+    grouped = rides.where(F.col("start_time").isNotNull()).groupBy(
+        F.timestamp_micros(start).alias("window_start"), "city"
+    )
     return grouped.agg(
         F.count(F.lit(1)).alias("rides"), F.avg(F.col("fare_usd").cast("double")).alias("avg_fare")
     ).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
+        "window_start",
+        F.try_add("window_start", F.expr("INTERVAL 1 HOUR")).alias("window_end"),
         "city",
         "rides",
         "avg_fare",
@@ -140,11 +149,11 @@ def compact_standing(spark: SparkSession, path: str, keys: list[str]) -> int:
 
 
 def dedup_by_id_within_watermark(rides: DataFrame, delay: str = "1 hour", key: str = "ride_id") -> DataFrame:
-    """Drop a ride whose id was already seen within ``delay`` of event time.
+    """Drop a ride whose id was already read within the last ``delay``.
 
-    Rides without a start time stay in the stream: Spark keeps the first
-    row of such an id and drops its repeats, as for any other ride. Rows
-    older than the watermark are dropped by Spark, as for any watermarked
-    operator, so this is opt-in rather than part of ingest.
+    The watermark follows the time at which a micro-batch reads a ride, not
+    the ride's own time. No ride is ever behind it, so late and out-of-order
+    rides stay unless they are repeats, and ids are forgotten after ``delay``.
     """
-    return rides.withWatermark("start_time", delay).dropDuplicatesWithinWatermark([key])
+    timed = rides.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", delay)
+    return timed.dropDuplicatesWithinWatermark([key]).drop("_read_at")

@@ -42,14 +42,12 @@ def _first_value(text: str):
     return value
 
 
-def _to_text(v):
+def _to_text(v, numbers=True):
     if isinstance(v, str):
         return v
-    if isinstance(v, _Num):
+    if isinstance(v, _Num) and numbers and v.kind != "const":
         return v.text
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    return json.dumps(v, separators=(",", ":"))
+    raise ValueError("not text")
 
 
 def _to_int(v, bounds):
@@ -63,10 +61,8 @@ def _to_int(v, bounds):
 def _to_float32(v):
     if isinstance(v, _Num) and v.kind in ("int", "float"):
         return float(np.float32(float(v.text)))
-    if isinstance(v, _Num) and v.kind == "const":
-        return float(np.float32(float(v.text)))
-    if isinstance(v, str) and v in ("NaN", "Infinity", "+Infinity", "-Infinity"):
-        return float(np.float32(float(v.replace("+", ""))))
+    if isinstance(v, str) and v in ("NaN", "Infinity", "-Infinity"):
+        return float(np.float32(float(v)))
     raise ValueError("not a number")
 
 
@@ -134,9 +130,9 @@ def decode_lifecycle(value: bytes | None):
         eid = doc.get("event_id")
         eid = None if eid is None else _to_int(eid, INT32)
         dts = doc.get("event_datetime")
-        dts = None if dts is None else _to_text(dts)
+        dts = None if dts is None else _to_text(dts, numbers=False)
         etype = doc.get("event_type")
-        etype = None if etype is None else _to_text(etype)
+        etype = None if etype is None else _to_text(etype, numbers=False)
     except ValueError:
         return None
     parsed = None

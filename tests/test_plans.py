@@ -63,16 +63,3 @@ def test_refresh_aggregates_scan_once(bronze):
     p = plan(combined_aggregates(bronze))
     scans = re.findall(r"^\(\d+\) Scan parquet", p, flags=re.MULTILINE)
     assert len(scans) == 1 and "Expand" in p
-
-
-def test_spreading_only_when_splits_are_few(spark, sf001):
-    from ridelake.sources.topics import spread_for_decoding
-
-    msgs = read_topic(spark, os.path.join(sf001, "ride_messages.parquet"))
-    cores = spark.sparkContext.defaultParallelism
-    many = msgs.repartition(cores * 2)
-    assert spread_for_decoding(many) is many
-    few = msgs.coalesce(1)
-    spread = spread_for_decoding(few)
-    assert spread.rdd.getNumPartitions() == cores
-    assert spread.count() == msgs.count()
