@@ -130,7 +130,7 @@ def document_frequencies(documents: DataFrame, text: str = "text") -> tuple[int,
     return total, frequencies
 
 
-def _sample(labelled: DataFrame, size: int, text: str, language: str) -> list:
+def _sample(labelled: DataFrame, size: int, text: str, language: str) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """Feature counts of about ``size`` documents, as many from each language where there are enough."""
     counts = {r[0]: r[1] for r in labelled.groupBy(language).count().collect()}
     if not counts:
@@ -150,18 +150,21 @@ def _sample(labelled: DataFrame, size: int, text: str, language: str) -> list:
         return {"language": block.column(1), "features": found, "parts": times}
 
     schema = "language string, features array<int>, parts array<float>"
-    return map_blocks(chosen.select(text, language), text, count, schema).collect()
+    table = map_blocks(chosen.select(text, language), text, count, schema).toArrow()
+    columns = zip(table["language"].to_pylist(), table["features"], table["parts"], strict=True)
+    rows = [(name, used.values.to_numpy(), parts.values.to_numpy()) for name, used, parts in columns]
+    return sorted(rows, key=lambda row: (row[0], len(row[1]), int(row[1].sum())))
 
 
-def _train(rows: list, languages: list[str], idf: np.ndarray, passes: int, l1: float, l2: float) -> LanguageModel:
+def _train(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str], idf: np.ndarray, passes: int, l1: float, l2: float) -> LanguageModel:
     """FTRL-proximal over the sample; every fifth document is kept for the temperature."""
     k, step, smooth = len(languages), 2.0, 1.0
     z, n = np.zeros((FEATURES + 1, k)), np.zeros((FEATURES + 1, k))
     examples = []
-    for row in rows:
-        used = np.append(np.array(row.features, dtype=np.int64), FEATURES)
-        parts = np.append(np.array(row.parts) * idf[used[:-1]] * 100, 1.0)  # the last feature is the bias
-        examples.append((used, parts, languages.index(row.language)))
+    for name, found, share in rows:
+        used = np.append(found, np.int32(FEATURES))
+        parts = np.append(share * idf[found] * 100, 1.0).astype(np.float32)  # the last feature is the bias
+        examples.append((used, parts, languages.index(name)))
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         pull = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1, 0)
@@ -204,12 +207,12 @@ def train_language_model(
     """
     labelled = labelled.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     labelled = labelled.select(F.col(text).alias("text"), F.col(language).alias("language"))
-    rows = sorted(_sample(labelled, sample, "text", "language"), key=lambda r: (r.language, r.features))
+    rows = _sample(labelled, sample, "text", "language")
     if not rows:
         return None
     documents, frequencies = document_frequencies(labelled)
     idf = np.log((documents + 1) / (frequencies + 1)) + 0.1
-    return _train(rows, sorted({r.language for r in rows}), idf, passes, l1, l2)
+    return _train(rows, sorted({name for name, *_ in rows}), idf, passes, l1, l2)
 
 
 def detect_language(documents: DataFrame, model: LanguageModel | None, text: str = "text") -> DataFrame:
