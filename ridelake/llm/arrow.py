@@ -12,7 +12,7 @@ from ridelake.llm.words import text_blocks
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches in pieces of about a megabyte of text; a longer text stands alone."""
+    """The rows of all batches in pieces of about half a megabyte of text; a longer text stands alone."""
     for batch in batches:
         for start, length in text_blocks(batch.column(column)):
             yield batch.slice(start, length)

@@ -37,7 +37,7 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 #: Pieces that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 
 #: A queue entry holds a merge's rank above the place of its left symbol.
 PLACE_BITS = 40
