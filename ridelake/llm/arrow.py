@@ -11,6 +11,10 @@ from pyspark.sql.types import StructType
 from ridelake.llm.words import text_blocks
 
 
+#: Rows that Spark hands to Python at once; whole documents make its default of 10,000 very large.
+BATCH_ROWS = 1000
+
+
 def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The rows of all batches in pieces of about half a megabyte of text; a longer text stands alone."""
     for batch in batches:
@@ -21,7 +25,12 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
 def map_blocks(
     df: DataFrame, column: str, function: Callable[[pa.RecordBatch], dict | None], schema: str
 ) -> DataFrame:
-    """``function`` turns each block of rows into columns (name to array) of ``schema``; None adds no rows."""
+    """``function`` turns each block of rows into columns (name to array) of ``schema``; None adds no rows.
+
+    Lowers the session's rows per Arrow batch to BATCH_ROWS, which bounds the
+    memory that a task and its Python process take for texts.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +78,7 @@ class BytePairs(dict):
 
     def __init__(self, path: str) -> None:
         super().__init__()
+        self.task: int | None = None
         with open(path, encoding="utf-8") as file:
             content = json.load(file)
         vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
@@ -149,8 +151,12 @@ class BytePairs(dict):
 
 
 def byte_pairs(path: str) -> BytePairs:
-    """One encoder per vocabulary file and Python process."""
-    return kept(f"byte pairs {path}", lambda: BytePairs(path))
+    """One encoder per vocabulary file and Python process; each task starts without remembered words."""
+    pairs = kept(f"byte pairs {path}", lambda: BytePairs(path))
+    if (task := TaskContext.get()) is not None and pairs.task != task.taskAttemptId():
+        pairs.clear()
+        pairs.task = task.taskAttemptId()
+    return pairs
 
 
 def _decimals(size: int) -> Strings:
