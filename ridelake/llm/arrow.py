@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from ridelake.llm.words import text_blocks
 
 
-#: Rows that Spark hands to Python at once; whole documents make its default of 10,000 very large.
+#: What Spark hands to Python at once; whole documents make its default of 10,000 rows very large.
 BATCH_ROWS = 1000
+BATCH_BYTES = 4 << 20
 
 
 def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -27,10 +28,11 @@ def map_blocks(
 ) -> DataFrame:
     """``function`` turns each block of rows into columns (name to array) of ``schema``; None adds no rows.
 
-    Lowers the session's rows per Arrow batch to BATCH_ROWS, which bounds the
-    memory that a task and its Python process take for texts.
+    Lowers the session's Arrow batches to BATCH_ROWS and BATCH_BYTES, which
+    bounds the memory that a task and its Python process take for texts.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
