@@ -171,6 +171,22 @@ def metrics_over_time(
     )
 
 
+def chosen_metrics_over_time(
+    rides: DataFrame,
+    time_col: str,
+    grain: str,
+    dimensions: list[str],
+    metrics: list[tuple[str, str, str]],
+) -> DataFrame:
+    """Chosen metrics per time bucket and dimensions.
+
+    ``metrics`` are as in ``slice_metrics``, but min and max keep their column's type.
+    """
+    kinds = AGGREGATES | {"min": F.min, "max": F.max}
+    aggs = [kinds[fn](col).alias(name) for name, fn, col in metrics]
+    return rides.groupBy(truncate_time(grain, time_col).alias("bucket"), *dimensions).agg(*aggs)
+
+
 def null_aware_ride_counts(rides: DataFrame) -> DataFrame:
     """Per city: rides, present and missing fares, mean fare, missing starts."""
     return rides.groupBy("city").agg(

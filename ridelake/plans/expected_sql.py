@@ -75,11 +75,22 @@ SQL_FILES: dict[str, str] = {
     "windowed_rides_per_city": "streaming/sql/windowed_rides_per_city.sql",
     "decode_lifecycle_dynamic": "functions/sql/decode_lifecycle_dynamic.sql",
     "lifecycle_type_counts": "functions/sql/lifecycle_type_counts.sql",
+    "ride_lifecycle_funnel": "operators/sql/ride_lifecycle_funnel.sql",
+    "pickup_wait_by_city": "operators/sql/pickup_wait_by_city.sql",
+    "revenue_trend_by_city": "operators/sql/revenue_trend_by_city.sql",
+    "rider_retention_cohorts": "operators/sql/rider_retention_cohorts.sql",
+    "overlapping_driver_rides": "operators/sql/overlapping_driver_rides.sql",
+    "chosen_metrics_over_time": "operators/sql/chosen_metrics_over_time.sql",
+    "person_ride_history": "operators/sql/person_ride_history.sql",
+    "erase_rider_data": "operators/sql/erase_rider_data.sql",
+    "ride_quality_report": "operators/sql/ride_quality_report.sql",
+    "live_ride_status": "streaming/sql/live_ride_status.sql",
 }
 
 
-# Shared common table expressions, substituted where a file names them in braces.
+# Shared common table expressions, substituted where a file names them in braces; an entry may use later ones.
 SHARED_CTES: dict[str, str] = {
+    "ride_status_events": "functions/sql/ride_status_events.sql",
     "decoded_ride_messages": "functions/sql/decoded_ride_messages.sql",
     "decoded_lifecycle_messages": "functions/sql/decoded_lifecycle_messages.sql",
 }

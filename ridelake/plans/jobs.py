@@ -1,7 +1,8 @@
 """Each query as a job over the tables of one data folder.
 
 A data folder holds ``bronze_rides``, ``ride_messages``,
-``avro_ride_messages`` and ``lifecycle_messages`` as ``<name>.parquet``.
+``avro_ride_messages``, ``lifecycle_messages`` and ``ride_status_messages`` as
+``<name>.parquet``.
 Every function here takes a session and that folder, runs one job over the
 whole tables with the example parameters shown in its signature, and
 returns the result as a DataFrame. Jobs that write tables or run streams do
@@ -20,7 +21,7 @@ from ridelake.functions import ids, lifecycle
 from ridelake.functions.avro_codec import is_container
 from ridelake.functions.calendar import epoch_millis, with_calendar_columns
 from ridelake.functions.json_codec import decode_rides
-from ridelake.operators import metrics, monitoring, quality, serving
+from ridelake.operators import metrics, monitoring, quality, repair, reports, ride_status, serving
 from ridelake.plans import refresh
 from ridelake.plans.adhoc import derived_tables, run_sql
 from ridelake.plans.publish import publish, publish_avro, replay_messages, ride_json_messages
@@ -615,3 +616,112 @@ def canonical_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and ride-end-to-ingestion lag per ingestion day."""
     return monitoring.ingest_latency_by_day(rides(spark, data_dir))
+
+
+def revenue_trend_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue per city with its seven-day mean and that of the week before."""
+    return reports.revenue_trend_by_city(rides(spark, data_dir))
+
+
+def rider_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new riders who ride again in later months."""
+    return reports.rider_retention_cohorts(rides(spark, data_dir))
+
+
+def overlapping_driver_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides that overlap another ride of their driver, a sign of shared accounts."""
+    return reports.overlapping_driver_rides(rides(spark, data_dir))
+
+
+def ride_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, implausible and repeated rows per ingestion day."""
+    return reports.ride_quality_report(rides(spark, data_dir))
+
+
+def forecast_city_demand(
+    spark: SparkSession, data_dir: str, cutoff: dt.date = dt.date(2025, 6, 1), horizon: int = 30
+) -> DataFrame:
+    """Expected rides per city for each of the days from ``cutoff`` on."""
+    return reports.forecast_city_demand(rides(spark, data_dir), cutoff, horizon)
+
+
+def chosen_metrics_over_time(
+    spark: SparkSession, data_dir: str, time_col: str = "end_time", grain: str = "hour"
+) -> DataFrame:
+    """Fares, distance and longest ride per ride type and hour in which rides end."""
+    chosen = [
+        ("fare_sum", "sum", "fare_usd"),
+        ("distance_avg", "avg", "distance_miles"),
+        ("duration_max", "max", "duration_minutes"),
+    ]
+    return metrics.chosen_metrics_over_time(rides(spark, data_dir), time_col, grain, ["ride_type"], chosen)
+
+
+def person_ride_history(
+    spark: SparkSession,
+    data_dir: str,
+    driver_ids: tuple[str, ...] = ("DRIVER-40417",),
+    rider_ids: tuple[str, ...] = ("RIDER-100000",),
+) -> DataFrame:
+    """Every ride in which any of the given people took part."""
+    return serving.person_ride_history(rides(spark, data_dir), list(driver_ids), list(rider_ids))
+
+
+def ride_lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides requested, accepted, started, ended and cancelled per city and day."""
+    events = messages(spark, data_dir, "ride_status_messages")
+    return ride_status.ride_lifecycle_funnel(events, rides(spark, data_dir))
+
+
+def pickup_wait_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long riders of each city wait from request to start."""
+    events = messages(spark, data_dir, "ride_status_messages")
+    return ride_status.pickup_wait_by_city(events, rides(spark, data_dir))
+
+
+def live_ride_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current status of every ride, kept up to date from the stream of its events."""
+    configure(spark)
+    live.use_rocksdb_state(spark)
+    root = new_work_dir(spark, "live_ride_status")
+    events = topics.stream_topic(spark, table_path(data_dir, "ride_status_messages"))
+    live.start_standing_aggregate(ride_status.ride_status(events), f"{root}/status", f"{root}/checkpoint").awaitTermination()
+    return live.read_standing(spark, f"{root}/status", ["ride_id"])
+
+
+def erase_rider_data(
+    spark: SparkSession, data_dir: str, rider_ids: tuple[str, ...] = ("RIDER-100000", "RIDER-204729")
+) -> DataFrame:
+    """Write the rides table without the given riders and rebuild the derived tables from it.
+
+    ``erased`` beside the new table has the number of erased rows per rider.
+    The table that was read is left to its owner to delete.
+    """
+    root, table = new_work_dir(spark, "erase_riders"), rides(spark, data_dir)
+    tables.overwrite_table(serving.without_riders(table, list(rider_ids)), f"{root}/rides")
+    erased = table.where(F.col("rider_id").isin(list(rider_ids))).groupBy("rider_id").count()
+    tables.overwrite_table(erased, f"{root}/erased")
+    refresh.refresh_ride_metrics(spark, refresh.RefreshPaths(rides=f"{root}/rides", output_root=f"{root}/derived"))
+    return spark.read.schema(table.schema).parquet(f"{root}/rides")
+
+
+def backfill_ride_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the topic into a widened rides table, so that rides ingested without tips gain them.
+
+    The new table replaces the old one as a whole, so no ride is lost or stored twice.
+    """
+    out = new_work_dir(spark, "rides_with_tips")
+    tables.overwrite_table(repair.rides_with_tips(messages(spark, data_dir)), out)
+    return spark.read.parquet(out)
+
+
+def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the ride topic, then recover rides from its dead letters.
+
+    Recovered rides get a table of their own beside the ingested ones. Each
+    run replaces it, so none is stored twice; the dead letters stay.
+    """
+    paths = _ingest(spark, data_dir, "repair_dead_letters")
+    out = f"{new_work_dir(spark, 'recovered_rides')}/rides"
+    tables.overwrite_table(repair.recovered_rides(read_dead_letters(spark, paths.dead_letters)), out)
+    return spark.read.parquet(out)

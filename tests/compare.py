@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("bronze_rides", "ride_messages", "avro_ride_messages", "lifecycle_messages")
+TABLES = ("bronze_rides", "ride_messages", "avro_ride_messages", "lifecycle_messages", "ride_status_messages")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
