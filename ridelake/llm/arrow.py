@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ridelake.llm.words import text_blocks
@@ -23,16 +23,20 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(start, length)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Lower the session's Arrow batches, which bounds the memory that a task and its Python process take for texts."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def map_blocks(
     df: DataFrame, column: str, function: Callable[[pa.RecordBatch], dict | None], schema: str
 ) -> DataFrame:
     """``function`` turns each block of rows into columns (name to array) of ``schema``; None adds no rows.
 
-    Lowers the session's Arrow batches to BATCH_ROWS and BATCH_BYTES, which
-    bounds the memory that a task and its Python process take for texts.
+    Lowers the session's Arrow batches to BATCH_ROWS and BATCH_BYTES.
     """
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
-    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    bound_batches(df.sparkSession)
     names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,9 +1,10 @@
 """Find passages of benchmark items in training documents, edited copies included.
 
-The three-word sequences of each item that few documents contain are its
-seeds. Seeds link a document to an item at a diagonal (place in the document
-less place in the item). Where two or more seeds agree, the item is aligned
-with that part of the document by the Smith-Waterman algorithm over words.
+The three-word sequences of each item are its seeds, common ones included, as
+an edited copy may have no others left. Seeds link a document to an item at a
+diagonal (place in the document less place in the item). Where two or more
+seeds agree, the item is aligned with that part of the document by the
+Smith-Waterman algorithm over words. Items with one or two seeds need only one.
 The score is the alignment's score as a share of a verbatim copy's, so
 paraphrased or edited copies score high and chance matches low.
 
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelake.llm.arrow import map_blocks
+from ridelake.llm.arrow import bound_batches
 from ridelake.llm.words import ALPHANUMERIC, Words, ngram_hashes, split_words, text_blocks
 
 SEED_WORDS = 3
@@ -55,15 +56,6 @@ class Items:
         order = np.argsort(hashes, kind="stable")
         return cls(np.array(ids), words, hashes[order], item[order], (at - words.first[item])[order])
 
-    def keep_rare(self, documents: int, counts: dict[int, int]) -> Items:
-        """Leave each item the rarer half of its seeds, and any that fewer than one document in 10,000 has."""
-        count = np.array([counts.get(h, 0) for h in self.seeds.view(np.int64).tolist()], dtype=np.int64)
-        rare = count <= documents / 10_000
-        for i in np.unique(self.item[~rare]):
-            mine = self.item == i
-            rare |= mine & (count <= np.median(count[mine]))
-        return Items(self.ids, self.words, self.seeds[rare], self.item[rare], self.position[rare])
-
     def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Places in the block where a seed stands, and its first posting."""
         at = words.ngram_starts(SEED_WORDS)
@@ -94,7 +86,7 @@ class Items:
         split = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(diagonal) > DRIFT)
         heads = np.concatenate([[0], np.flatnonzero(split) + 1])
         sizes = np.diff(np.append(heads, len(text)))
-        needed = np.minimum(np.bincount(self.item, minlength=len(self.ids)), 2)
+        needed = np.where(np.bincount(self.item, minlength=len(self.ids)) < 3, 1, 2)
         agreed = sizes >= needed[item[heads]]
         heads, tails = heads[agreed], (heads + sizes - 1)[agreed]
         length = np.diff(self.words.first)[item[heads]]
@@ -153,22 +145,6 @@ def align(items: list[np.ndarray], pieces: list[np.ndarray]) -> tuple[np.ndarray
     return best, end
 
 
-def _seed_counts(documents: DataFrame, items: Items) -> tuple[int, dict[int, int]]:
-    """The number of documents, and of those with each seed: at most one row per seed."""
-
-    def count(block: pa.RecordBatch) -> dict:
-        words = split_words(block.column(0), ALPHANUMERIC)
-        places, posting = items.hits(words)
-        text = np.searchsorted(words.first, places, side="right") - 1
-        seen = np.unique(np.stack([text, posting]), axis=1)[1]
-        found, n = np.unique(seen, return_counts=True)
-        return {"seed": np.append(items.seeds[found].view(np.int64), 0), "n": np.append(n, 0), "rows": np.append(np.zeros(len(found), np.int64), len(block))}
-
-    counted = map_blocks(documents, "text", count, "seed long, n long, rows long")
-    rows = counted.groupBy("seed").agg(F.sum("n"), F.sum("rows")).collect()
-    return sum(r[2] for r in rows), {r[0]: r[1] for r in rows}
-
-
 def item_blocks(benchmark: DataFrame, item: str = "item_id", text: str = "text", chars: int = BLOCK_CHARS):
     """The benchmark's distinct items with a text, about ``chars`` characters of them at a time."""
     items = benchmark.where(F.col(text).isNotNull()).select(
@@ -193,12 +169,10 @@ def find_leaks(
     an id is reported as -1. All rows and other columns stay; a column
     already called ``leaks`` is replaced.
     """
-    lowered = documents.select(F.lower(text).alias("text"))
+    bound_batches(documents.sparkSession)
     found = F.array().cast(LEAKS)
     for ids, texts in item_blocks(benchmark, item, item_text):
-        items = Items.of(ids, texts)
-        items = items.keep_rare(*_seed_counts(lowered, items))
-        found = F.concat(found, _leaks(items)(F.lower(text)))
+        found = F.concat(found, _leaks(Items.of(ids, texts))(F.lower(text)))
     return documents.withColumn("leaks", found)
 
 

@@ -161,6 +161,16 @@ def test_edited_benchmark_items_are_found(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 40])
+def test_items_with_every_fifth_word_replaced_are_found(spark, copies):
+    item = _prose(3, 40)
+    edited = " ".join("other" if k % 5 == 4 else w for k, w in enumerate(item))
+    texts = [*(f"{' '.join(_prose(100 + s, 50))} {edited}" for s in range(copies)), *(" ".join(_prose(s, 300)) for s in range(200, 230))]
+    benchmark = spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")
+    rows = decontamination.find_leaks(_docs(spark, texts), benchmark).where(F.size("leaks") > 0).collect()
+    assert {r.doc_id for r in rows} == set(range(copies))
+
+
 def test_languages_of_held_out_texts(spark):
     kinds = {"xx": "abcdefgh", "yy": "ghijklmn", "zz": "mnopqrst"}
     rows = [(s, " ".join(_prose(s, 40, letters)), name, "own") for s in range(60) for name, letters in kinds.items()]
