@@ -9,7 +9,8 @@ text that follows it there could earn.
 
 Elements that are never part of an article (menus, forms, adverts, reader
 comments and the like) are cut out first, so one in the middle of an article
-doesn't split it.
+doesn't split it. Costs are learned without them too, or links and lists in
+articles would be charged for those in menus.
 """
 
 from __future__ import annotations
@@ -164,7 +165,7 @@ def tag_costs(pages: DataFrame, page: str = "html", sample: int = SAMPLE) -> dic
         seen: dict[str, list[int]] = defaultdict(lambda: [0, 0, 0])
         for text in block.column(0).to_pylist():
             depth, last = 0, None
-            for kind, words, _ in tokens(text):
+            for kind, words, _ in without_asides(tokens(text)):
                 if not kind:
                     if last and not depth:
                         seen[last][2] = max(seen[last][2], len(words.split()))

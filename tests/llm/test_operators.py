@@ -199,6 +199,15 @@ def test_articles_are_cut_out_of_pages(spark):
     assert got[0].n_chars == len(got[0].text)
 
 
+def test_menus_and_comments_dont_make_tags_in_articles_dear(spark):
+    menu = "<nav><ul>" + '<li><a href="/">Go</a></li>' * 9 + "</ul><div>More</div><div>Less</div></nav>"
+    comments = f"<div class='comments'>{'<p>I read this twice and disagree with it</p>' * 30}</div>"
+    body = "<p>First one.</p><div>Inner part</div><p>Second one, see</p><ul><li><a href='/a'>this</a></li><li><a href='/b'>or that</a></li></ul>"
+    page = f"<html><body>{menu}<article><h1>Head line</h1>{body}</article>{comments}</body></html>"
+    rows = pages.extract_articles(spark.createDataFrame([(0, page)] * 3, "page_id long, html string")).collect()
+    assert {r.text for r in rows} == {"Head line\nFirst one.\nInner part\nSecond one, see\nthis\nor that"}
+
+
 def test_fingerprints_show_equality_and_edits():
     lines = ["\n".join(" ".join(_prose(100 * s + k, 30)) for k in range(12)) for s in range(2)]
     half = len(lines[0]) // 2
