@@ -125,6 +125,20 @@ def test_near_copies_are_found_and_others_left_alone(spark):
     assert near_copies.group_near_copies(_docs(spark, [])).count() == 0
 
 
+def test_near_copies_within_a_templated_family_are_found(spark):
+    template, texts = " ".join(_prose(1, 500)), []
+    for s in range(100):
+        own = _prose(1000 + s, 27)
+        texts += [f"{template} {' '.join(own)}", f"{template} {' '.join([*own[:15], *_prose(2000 + s, 12)])}"]
+    docs = _docs(spark, [*texts, *(f"other{s}" for s in range(3000))])
+    weights = near_copies.shingle_weights(docs)
+    first = pa.array([texts[0]] * 199)
+    alike = near_copies.similarity(first, pa.array(texts[1:]), weights)
+    assert alike[0] > 0.85 and 0.6 < alike[1:].min() and alike[1:].max() < 0.8
+    rows = near_copies.group_near_copies(docs).where("doc_id < 200").collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i // 2 * 2 for i in range(200)}
+
+
 def test_draws_agree_as_often_as_texts_are_alike():
     rng, shares = random.Random(1), []
     weights = np.random.default_rng(2).uniform(1, 8, 1 << near_copies.SLOT_BITS).astype(np.float32)
