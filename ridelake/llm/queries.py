@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelake.llm.bpe import token_digests
+from ridelake.llm.centroids import cluster_vectors
 from ridelake.llm.decontamination import find_leaks
 from ridelake.llm.language import detect_language, train_language_model
 from ridelake.llm.licenses import scan_licenses
 from ridelake.llm.near_copies import group_near_copies
+from ridelake.llm.near_vectors import link_near_vectors
 from ridelake.llm.pages import extract_articles
 from ridelake.llm.repeats import remove_repeats
 
@@ -69,3 +71,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page."""
     return extract_articles(spark.read.parquet(f"{folder}/pages.parquet").select("page_id", "url", "html"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near duplicates every embedding has, and which one of its group is kept."""
+    return link_near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, with a digest of the cluster's centroid."""
+    found = cluster_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
