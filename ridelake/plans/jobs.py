@@ -22,12 +22,13 @@ from ridelake.functions.avro_codec import is_container
 from ridelake.functions.calendar import epoch_millis, with_calendar_columns
 from ridelake.functions.json_codec import decode_rides
 from ridelake.operators import metrics, monitoring, quality, repair, reports, ride_status, serving
-from ridelake.plans import refresh
+from ridelake.plans import refresh, upkeep
 from ridelake.plans.adhoc import derived_tables, run_sql
 from ridelake.plans.publish import publish, publish_avro, replay_messages, ride_json_messages
 from ridelake.schemas import BRONZE_COLUMNS, ENVELOPE_COLUMNS, RIDE_COLUMNS
 from ridelake.session import configure, new_work_dir
 from ridelake.sources import tables, topics
+from ridelake.sources.shared_table import commit, merge_parts
 from ridelake.streaming import live
 from ridelake.streaming.avro_ingest import AvroIngestPaths, decode_avro_messages, start_avro_ingest
 from ridelake.streaming.ingest import (
@@ -37,6 +38,7 @@ from ridelake.streaming.ingest import (
     run_ride_json_ingest,
     start_lifecycle_ingest,
 )
+from ridelake.streaming.shared_ingest import decode_any, decode_json, read_shared_rides, rides_table, start_shared_ingest
 
 UTC = dt.timezone.utc
 
@@ -692,36 +694,67 @@ def live_ride_status(spark: SparkSession, data_dir: str) -> DataFrame:
 def erase_rider_data(
     spark: SparkSession, data_dir: str, rider_ids: tuple[str, ...] = ("RIDER-100000", "RIDER-204729")
 ) -> DataFrame:
-    """Write the rides table without the given riders and rebuild the derived tables from it.
+    """Erase all rides of the given riders from the rides table, then rebuild the derived tables from the rest.
 
-    ``erased`` beside the new table has the number of erased rows per rider.
-    The table that was read is left to its owner to delete.
+    The number of erased rides per given id is written beside the table.
     """
-    root, table = new_work_dir(spark, "erase_riders"), rides(spark, data_dir)
-    tables.overwrite_table(serving.without_riders(table, list(rider_ids)), f"{root}/rides")
-    erased = table.where(F.col("rider_id").isin(list(rider_ids))).groupBy("rider_id").count()
-    tables.overwrite_table(erased, f"{root}/erased")
-    refresh.refresh_ride_metrics(spark, refresh.RefreshPaths(rides=f"{root}/rides", output_root=f"{root}/derived"))
-    return spark.read.schema(table.schema).parquet(f"{root}/rides")
+    root, given = new_work_dir(spark, "erase_riders"), rides(spark, data_dir)
+    table = rides_table(root)
+    commit(spark, [(table, table.write(given))])
+    tables.overwrite_table(upkeep.erase_riders(spark, root, list(rider_ids)), f"{root}/erased_counts")
+    left = read_shared_rides(spark, root).select(*BRONZE_COLUMNS)
+    refresh.refresh_ride_metrics(spark, refresh.RefreshPaths(rides=root, output_root=f"{root}/derived"), left)
+    return left
 
 
-def backfill_ride_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the topic into a widened rides table, so that rides ingested without tips gain them.
+def _shared_ingest(spark: SparkSession, data_dir: str, root: str, decode, trigger: str | None = None):
+    """Ingest the ride topic into the shared rides table under ``root``."""
+    stream = topics.stream_topic(spark, table_path(data_dir, "ride_messages"))
+    return start_shared_ingest(stream, root, decode, trigger)
 
-    The new table replaces the old one as a whole, so no ride is lost or stored twice.
-    """
-    out = new_work_dir(spark, "rides_with_tips")
-    tables.overwrite_table(repair.rides_with_tips(messages(spark, data_dir)), out)
-    return spark.read.parquet(out)
+
+def backfill_ride_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest rides without their tips, then add the tips from the topic; later ingest stores them at once."""
+    root = new_work_dir(spark, "tip_backfill")
+    _shared_ingest(spark, data_dir, root, decode_json).awaitTermination()
+    upkeep.backfill_tips(spark, root, messages(spark, data_dir))
+    _shared_ingest(spark, data_dir, root, repair.decode_with_tips).awaitTermination()
+    return read_shared_rides(spark, root).select(*RIDE_COLUMNS, "tip_usd")
 
 
 def repair_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the ride topic, then recover rides from its dead letters.
+    """Ingest the ride topic, then move repairable dead letters into the rides table; returns those rides."""
+    root = new_work_dir(spark, "repair_dead_letters")
+    _shared_ingest(spark, data_dir, root, repair.decode_with_tips).awaitTermination()
+    upkeep.repair_letters(spark, root)
+    recovered = read_shared_rides(spark, root).where(F.col("part").startswith(upkeep.RECOVERED))
+    return recovered.select("partition", "offset", *RIDE_COLUMNS)
 
-    Recovered rides get a table of their own beside the ingested ones. Each
-    run replaces it, so none is stored twice; the dead letters stay.
+
+def maintain_rides_table(
+    spark: SparkSession, data_dir: str, rider_ids: tuple[str, ...] = ("RIDER-100000", "RIDER-204729")
+) -> DataFrame:
+    """Repair, tip backfill and erasure on the rides table while ingest appends to it; the table read back.
+
+    The jobs run once beside the stream and once more when it has caught up.
     """
-    paths = _ingest(spark, data_dir, "repair_dead_letters")
-    out = f"{new_work_dir(spark, 'recovered_rides')}/rides"
-    tables.overwrite_table(repair.recovered_rides(read_dead_letters(spark, paths.dead_letters)), out)
-    return spark.read.parquet(out)
+    root = new_work_dir(spark, "maintain_rides")
+    ingest = _shared_ingest(spark, data_dir, root, decode_json, trigger="1 second")
+    try:
+        for _ in range(2):
+            upkeep.erase_riders(spark, root, list(rider_ids))
+            upkeep.repair_letters(spark, root)
+            upkeep.backfill_tips(spark, root, messages(spark, data_dir))
+            ingest.processAllAvailable()
+    finally:
+        ingest.stop()
+    merge_parts(spark, rides_table(root))
+    return read_shared_rides(spark, root).select(*RIDE_COLUMNS, "tip_usd")
+
+
+def ingest_mixed_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest JSON and Avro rides sent to one topic, each by the format its bytes show."""
+    root = new_work_dir(spark, "mixed_ingest")
+    sent = [topics.stream_topic(spark, table_path(data_dir, n)) for n in ("ride_messages", "avro_ride_messages")]
+    start_shared_ingest(sent[0].union(sent[1]), root, decode_any, trigger=None).awaitTermination()
+    return read_shared_rides(spark, root).select("topic", "partition", "offset", "format", *RIDE_COLUMNS)

@@ -81,14 +81,16 @@ def split_aggregates(combined: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def refresh_ride_metrics(spark: SparkSession, paths: RefreshPaths) -> DataFrame:
+def refresh_ride_metrics(spark: SparkSession, paths: RefreshPaths, rides: DataFrame | None = None) -> DataFrame:
     """Overwrite the four derived tables; return (table_name, row_count) per table.
 
+    They are built from ``rides`` if given, else from the table that ``paths`` names.
     ``hourly_patterns`` is written as one sorted file (it holds at most 24
     rows per city) so its stored order is city then hour.
     """
     configure(spark)
-    rides = read_table(spark, paths.rides, paths.input_format, merge_schema=paths.input_format == "parquet")
+    if rides is None:
+        rides = read_table(spark, paths.rides, paths.input_format, merge_schema=paths.input_format == "parquet")
     overwrite_table(with_calendar_columns(rides), paths.table("enriched_rides"), paths.output_format)
 
     combined = combined_aggregates(rides).persist(StorageLevel.MEMORY_AND_DISK)

@@ -17,10 +17,11 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and keep adaptive execution on."""
+    """Pin the session to UTC, keep adaptive execution on, and accept JSON objects with a repeated key everywhere."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 
