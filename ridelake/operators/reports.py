@@ -136,17 +136,22 @@ def forecast_city_demand(rides: DataFrame, cutoff: dt.date, horizon: int = 30, w
     """Expected rides per city for each of the ``horizon`` days from ``cutoff`` on.
 
     The forecast is halfway between the city's mean for that weekday and its
-    mean for all days, over the last ``weeks`` weeks. The overall mean steadies
-    cities with few rides. Rides from the cutoff on are not looked at.
+    mean for all days, over the last ``weeks`` weeks or since the city's first
+    ride. The overall mean steadies cities with few rides. Rides from the
+    cutoff on are not looked at.
     """
     day, end = ride_date("start_time"), F.lit(cutoff)
     past = rides.where(F.col("city").isNotNull() & (day < end)).select("city", day.alias("day"))
     recent = F.col("day") >= F.date_sub(end, 7 * weeks)
     counts = [F.count_if(recent & (F.weekday("day") == k)) for k in range(7)]
-    cities = past.groupBy("city").agg(F.array(*counts).alias("by_weekday"))
+    known = F.least(F.date_diff(end, F.min("day")), F.lit(7 * weeks)).alias("days")
+    cities = past.groupBy("city").agg(F.array(*counts).alias("by_weekday"), known)
     total = F.aggregate("by_weekday", F.lit(0).cast("long"), lambda a, b: a + b)
     ahead = F.explode(F.sequence(end, F.date_add(end, horizon - 1))).alias("ride_date")
-    weekday_mean = F.get("by_weekday", F.weekday("ride_date")) / weeks
-    return cities.select("city", "by_weekday", (total / (7 * weeks)).alias("mean"), ahead).select(
+    # Days from the last such weekday to the cutoff, and how many of them the city has seen.
+    since = F.pmod(F.weekday(end) - F.weekday("ride_date") - 1, F.lit(7)) + 1
+    seen = F.floor((F.col("days") - since) / 7) + 1
+    weekday_mean = F.when(seen > 0, F.get("by_weekday", F.weekday("ride_date")) / seen).otherwise(F.col("mean"))
+    return cities.select("city", "by_weekday", "days", (total / F.col("days")).alias("mean"), ahead).select(
         "ride_date", "city", ((weekday_mean + F.col("mean")) / 2).alias("predicted_rides")
     )

@@ -485,14 +485,13 @@ def windowed_rides_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return live.read_standing(spark, f"{root}/windows", ["window_start", "city"])
 
 
-def dedup_rides_by_id_stream(spark: SparkSession, data_dir: str, delay: str = "1 hour") -> DataFrame:
-    """Rides streamed with repeats of a ride id within the watermark delay dropped."""
+def dedup_rides_by_id_stream(spark: SparkSession, data_dir: str, delay: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Rides streamed without those whose id was already seen within ``delay`` of their start time."""
     configure(spark)
     live.use_rocksdb_state(spark)
     root = new_work_dir(spark, "dedup_stream")
-    stream = live.dedup_by_id_within_watermark(
-        decode_rides(_ride_stream(spark, data_dir)), delay
-    )
+    arrived = decode_rides(_ride_stream(spark, data_dir), keep=["timestamp", "partition", "offset"])
+    stream = live.drop_repeated_rides(arrived, delay)
     q = (
         stream.writeStream.format("parquet").option("path", f"{root}/rides")
         .option("checkpointLocation", f"{root}/rides_checkpoint").trigger(availableNow=True).start()

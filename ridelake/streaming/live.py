@@ -12,10 +12,13 @@ the input is split into micro-batches.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ridelake.operators import metrics
 from ridelake.streaming.runner import trigger_options
@@ -148,12 +151,84 @@ def compact_standing(spark: SparkSession, path: str, keys: list[str]) -> int:
     return int(upto)
 
 
-def dedup_by_id_within_watermark(rides: DataFrame, delay: str = "1 hour", key: str = "ride_id") -> DataFrame:
-    """Drop a ride whose id was already read within the last ``delay``.
+DAY_MS = 86_400_000
 
-    The watermark follows the time at which a micro-batch reads a ride, not
-    the ride's own time. No ride is ever behind it, so late and out-of-order
-    rides stay unless they are repeats, and ids are forgotten after ``delay``.
+
+class SeenRides(StatefulProcessor):
+    """Lets a ride pass unless its id was seen within ``delay`` of its start time.
+
+    Start times are remembered as the first and last one of every stretch of
+    ``delay`` length, so a much used id costs one entry a stretch. Ids are
+    handled in groups, as each call from Spark costs more than a look at the state.
     """
-    timed = rides.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", delay)
-    return timed.dropDuplicatesWithinWatermark([key]).drop("_read_at")
+
+    def __init__(self, delay: dt.timedelta):
+        self.delay = delay // dt.timedelta(microseconds=1)
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.seen = handle.getMapState("seen", "ride_id string, stretch bigint", "first bigint, last bigint, read_at bigint")
+
+    def _is_repeat(self, ride_id: str, start: int, read_at: int) -> bool:
+        stretch = start // self.delay
+        here = self.seen.getValue((ride_id, stretch))
+        first, last = (min(start, here[0]), max(start, here[1])) if here else (start, start)
+        self.seen.updateValue((ride_id, stretch), (first, last, read_at))
+        if here:
+            return True
+        before, after = self.seen.getValue((ride_id, stretch - 1)), self.seen.getValue((ride_id, stretch + 1))
+        return bool(before and start - before[1] <= self.delay or after and after[0] - start <= self.delay)
+
+    def handleInputRows(self, key, rows, timerValues):
+        import pandas as pd
+
+        arrived = pd.concat(list(rows)).sort_values(["timestamp", "partition", "offset"])
+        # Of rides alike in id and start time only the first can be new.
+        arrived = arrived.drop_duplicates(["ride_id", "start_micros"])
+        read_at = int(arrived["read_at"].max().timestamp() * 1000)
+        fresh = [not self._is_repeat(r, int(s), read_at) for r, s in zip(arrived["ride_id"], arrived["start_micros"])]
+        self.handle.registerTimer((read_at // DAY_MS + 1) * DAY_MS)
+        yield arrived[fresh].drop(columns=["id_group", "start_micros", "read_at", "timestamp", "partition", "offset"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        """Forget what was last seen before the end of the day for which the timer was set."""
+        expired = expiredTimerInfo.getExpiryTimeInMs()
+        for entry in [name for name, value in self.seen.iterator() if value[2] < expired]:
+            self.seen.removeKey(entry)
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+def drop_repeated_rides(
+    rides: DataFrame,
+    delay: dt.timedelta = dt.timedelta(hours=1),
+    memory: dt.timedelta = dt.timedelta(days=30),
+    id_groups: int = 512,
+) -> DataFrame:
+    """Drop a ride from a stream if one with its ride id, starting within ``delay`` of it, arrived before.
+
+    ``rides`` carry the ``timestamp``, ``partition`` and ``offset`` of their
+    messages, which tell what arrived first; they are left out of the result.
+    The watermark follows the time of reading and only decides when an id is
+    forgotten, ``memory`` after it was last read. So a late ride stays unless
+    it is a repeat. Rides without an id or a start time always stay.
+
+    ``id_groups`` bounds how many tasks share the work, and must stay the same
+    for a checkpoint. The rides of one group and micro-batch are held at once.
+    """
+    order = ["timestamp", "partition", "offset"]
+    kept = [c for c in rides.columns if c not in order]
+    known = F.col("ride_id").isNotNull() & F.col("start_time").isNotNull()
+    timed = rides.where(known).withColumns(
+        {
+            "id_group": F.pmod(F.xxhash64("ride_id"), F.lit(id_groups)),
+            "start_micros": F.unix_micros("start_time"),
+            "read_at": F.current_timestamp(),
+        }
+    )
+    timed = timed.withWatermark("read_at", f"{int(memory.total_seconds())} seconds")
+    output = T.StructType([rides.schema[c] for c in kept])
+    fresh = timed.groupBy("id_group").transformWithStateInPandas(SeenRides(delay), output, "Append", "EventTime")
+    return fresh.union(rides.where(~known).select(*kept))

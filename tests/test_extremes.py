@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridelake.functions.avro_codec import avro_ride_schema, decode_container
@@ -15,7 +16,7 @@ from ridelake.functions.lifecycle import lifecycle_events
 from ridelake.operators.metrics import tip_metrics_by_city
 from ridelake.operators.monitoring import ingest_latency_by_day, late_arrivals
 from ridelake.schemas import ENVELOPE_SCHEMA
-from ridelake.streaming.live import dedup_by_id_within_watermark, hourly_windows
+from ridelake.streaming.live import drop_repeated_rides, hourly_windows, use_rocksdb_state
 
 LAST_MS = (2**63 - 1) // 1000
 
@@ -66,16 +67,28 @@ def test_container_of_many_alike_records_is_decoded():
     assert len(decode_container(data)) == 2000
 
 
-def test_stream_dedup_loses_no_late_ride(spark, tmp_path):
-    # Rides made up for the test: each later file holds older rides, and all of them repeat one id.
+@pytest.mark.parametrize("files", [1, 5])
+def test_stream_dedup_follows_event_time(spark, tmp_path, files):
+    """However the rides are split: repeats within the hour go, later ones stay, and late rides are kept."""
+    # Rides made up for the test, in the order in which they arrive: (ride id, start in minutes).
+    sent = [("a", 9000), ("a", 9000), ("b", 9000), ("a", 9059), ("a", 9180), ("a", 10), ("a", 70), ("a", 131), (None, 5), (None, 5), ("c", None)]
+    start = dt.datetime(2024, 1, 1)
+    rows = [
+        (ride, None if minute is None else start + dt.timedelta(minutes=minute), start + dt.timedelta(days=30, seconds=k), 0, k)
+        for k, (ride, minute) in enumerate(sent)
+    ]
+    schema = "ride_id string, start_time timestamp, timestamp timestamp, partition int, offset long"
     source = str(tmp_path / "rides")
-    for day in (9, 5, 1):
-        rows = [(f"R{day}", dt.datetime(2024, 1, day)), ("again", dt.datetime(2024, 1, day))]
-        spark.createDataFrame(rows, "ride_id string, start_time timestamp").coalesce(1).write.mode("append").parquet(source)
-    stream = spark.readStream.schema("ride_id string, start_time timestamp").option("maxFilesPerTrigger", 1).parquet(source)
+    for k in range(files):
+        size = -(-len(rows) // files)
+        spark.createDataFrame(rows[k * size : (k + 1) * size], schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    use_rocksdb_state(spark)
     query = (
-        dedup_by_id_within_watermark(stream).writeStream.format("parquet").trigger(availableNow=True)
+        drop_repeated_rides(stream, id_groups=2).writeStream.format("parquet").trigger(availableNow=True)
         .option("checkpointLocation", str(tmp_path / "checkpoint")).start(str(tmp_path / "out"))
     )
     query.awaitTermination()
-    assert sorted(r.ride_id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["R1", "R5", "R9", "again"]
+    left = [(r.ride_id, r.start_time and (r.start_time - start) // dt.timedelta(minutes=1)) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
+    want = [("a", 9000), ("b", 9000), ("a", 9180), ("a", 10), ("a", 131), (None, 5), (None, 5), ("c", None)]
+    assert sorted(left, key=str) == sorted(want, key=str)

@@ -292,18 +292,22 @@ def test_formatted_ids_match_python(spark, sf001):
     assert matches > 0.9 * len(got)
 
 
-def test_stream_dedup_keeps_one_ride_per_id_in_one_batch(spark, sf001):
+def test_stream_dedup_drops_only_repeats_near_in_time(spark, sf001):
     from ridelake.functions.json_codec import decode_rides
     from ridelake.sources.topics import read_topic
 
-    got = jobs.dedup_rides_by_id_stream(spark, sf001)
-    rides = decode_rides(read_topic(spark, os.path.join(sf001, "ride_messages.parquet")))
-    # One batch: every ride id, NULL included, keeps exactly one of its rows.
-    assert got.count() == rides.select("ride_id").distinct().count()
-    assert got.groupBy("ride_id").count().where("count > 1").count() == 0
-    accepted = Counter(tuple(norm(v) for v in r) for r in rides.collect())
-    assert all(accepted[tuple(norm(v) for v in r)] > 0 for r in got.collect())
-    assert got.where("start_time IS NULL").count() > 0
+    got = [tuple(norm(v) for v in r) for r in jobs.dedup_rides_by_id_stream(spark, sf001).collect()]
+    topic = read_topic(spark, os.path.join(sf001, "ride_messages.parquet"))
+    rides = decode_rides(topic, keep=["timestamp", "partition", "offset"]).orderBy("timestamp", "partition", "offset")
+    seen, want = {}, Counter()
+    for ride in rides.collect():
+        starts = seen.setdefault(ride.ride_id, [])
+        known = ride.ride_id is not None and ride.start_time is not None
+        if not known or all(abs(ride.start_time - s) > dt.timedelta(hours=1) for s in starts):
+            want[ride.ride_id] += 1
+        if known:
+            starts.append(ride.start_time)
+    assert Counter(r[0] for r in got) == want
 
 
 def test_time_travel_by_instant_matches_batch_at_a_boundary(spark, bronze):

@@ -8,13 +8,15 @@ import os
 
 from pyspark.sql import functions as F
 
-from ridelake.operators.repair import recovered_rides, rides_with_tips
+from ridelake.operators.repair import decode_repaired, decode_with_tips
 from ridelake.operators.reports import forecast_city_demand
+from ridelake.schemas import ENVELOPE_SCHEMA
 
 
 def envelopes(spark, payloads):
-    rows = [(0, i, None if p is None else p.encode()) for i, p in enumerate(payloads)]
-    return spark.createDataFrame(rows, "partition int, offset long, value binary")
+    arrived = dt.datetime(2025, 1, 1)
+    rows = [(None, None if p is None else p.encode(), "t", 0, i, arrived, 0, None) for i, p in enumerate(payloads)]
+    return spark.createDataFrame(rows, ENVELOPE_SCHEMA)
 
 
 def test_known_faults_are_repaired(spark):
@@ -24,6 +26,7 @@ def test_known_faults_are_repaired(spark):
         json.dumps([ride]),
         json.dumps(ride | {"start_time": "1000", "duration_minutes": "-5"}),
         json.dumps([ride | {"start_time": "1970-01-01T00:00:01Z"}]),
+        json.dumps([ride])[:-2] + ', "ride_id": "A", "note": 1, "note": 2}]',
         json.dumps(ride | {"start_time": "2025-02-30T00:00:01Z"}),
         json.dumps(ride | {"duration_minutes": 5.5}),
         json.dumps(ride | {"duration_minutes": "1970-01-01T00:00:01Z"}),
@@ -34,20 +37,22 @@ def test_known_faults_are_repaired(spark):
         "",
         None,
     ]
-    found = {r["offset"]: r for r in recovered_rides(envelopes(spark, payloads)).collect()}
-    assert sorted(found) == [0, 1, 2]
+    found = {r["offset"]: r for r in decode_repaired(envelopes(spark, payloads)).where("accepted").collect()}
+    assert sorted(found) == [0, 1, 2, 3]
+    assert all(r.value.decode() == payloads[i] for i, r in found.items())
     second = dt.datetime(1970, 1, 1, 0, 0, 1)
     assert [(r.ride_id, r.start_time, r.duration_minutes, r.fare_usd) for _, r in sorted(found.items())] == [
         ("A", second, 5, 12.5),
         ("A", second, -5, 12.5),
         ("A", second, 5, 12.5),
+        ("A", second, 5, 12.5),
     ]
 
 
 def test_tips_of_any_type_keep_the_ride(spark):
     tips = ["2.5", "3", "1e2", '"4"', "null", "true", '{"a": 1}', "[1]"]
     payloads = [f'{{"ride_id": "{i}", "tip_usd": {tip}}}' for i, tip in enumerate(tips)] + ['{"ride_id": "8"}', "[]"]
-    rows = rides_with_tips(envelopes(spark, payloads)).collect()
+    rows = decode_with_tips(envelopes(spark, payloads)).where("accepted").collect()
     assert {r.ride_id: r.tip_usd for r in rows} == {"0": 2.5, "1": 3.0, "2": 100.0} | {str(i): None for i in range(3, 9)}
 
 
@@ -67,3 +72,12 @@ def test_forecast_beats_repeating_the_last_week(spark, data_root):
     assert ours <= naive
     unseen = forecast_city_demand(rides.where(F.col("start_time") < F.lit(cutoff)), cutoff)
     assert sorted(unseen.collect()) == sorted(forecast)
+
+
+def test_forecast_of_a_young_city_counts_its_own_days_only(spark):
+    cutoff = dt.date(2025, 6, 1)
+    starts = [dt.datetime(2025, 5, 31) - dt.timedelta(days=d) for d in range(14) for _ in range(10)]
+    rides = spark.createDataFrame([("New", s) for s in starts] + [("Newest", starts[0])], "city string, start_time timestamp")
+    found = {(r.city, r.ride_date): r.predicted_rides for r in forecast_city_demand(rides, cutoff).collect()}
+    assert len(found) == 60
+    assert all(abs(rides - (10 if city == "New" else 1)) < 1e-9 for (city, _), rides in found.items())
