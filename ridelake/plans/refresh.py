@@ -40,31 +40,40 @@ class RefreshPaths:
         return f"{self.output_root}/{name}"
 
 
-def combined_aggregates(rides: DataFrame) -> DataFrame:
-    """City, (city, hour) and driver aggregates from one scan.
+MEASURES = {"fare": "fare_usd", "distance": "distance_miles", "duration": "duration_minutes"}
+GROUP = ["_set", "city", "hour", "driver_id"]
+
+
+def partial_aggregates(rides: DataFrame) -> DataFrame:
+    """Counts and sums per city, (city, hour) and driver from one scan, which can be added up with those of other rides.
 
     ``_set`` tells the grouping sets apart: 0 city, 1 (city, hour), 2 driver.
     """
-    keyed = rides.select(
-        "city",
-        F.hour("start_time").alias("hour"),
-        "driver_id",
-        F.col("fare_usd").cast("double").alias("fare"),
-        F.col("distance_miles").cast("double").alias("distance"),
-        F.col("duration_minutes").cast("double").alias("duration"),
-    )
+    measures = [F.col(column).cast("double").alias(name) for name, column in MEASURES.items()]
+    keyed = rides.select("city", F.hour("start_time").alias("hour"), "driver_id", *measures)
     sets = [("city",), ("city", "hour"), ("driver_id",)]
     gid = F.grouping_id("city", "hour", "driver_id")
     return keyed.groupingSets(sets, "city", "hour", "driver_id").agg(
         # grouping_id bits: 011 -> (city), 001 -> (city, hour), 110 -> (driver_id).
         F.when(gid == 3, 0).when(gid == 1, 1).otherwise(2).alias("_set"),
-        F.avg("fare").alias("avg_fare"),
-        F.avg("distance").alias("avg_distance"),
-        F.avg("duration").alias("avg_duration"),
+        *[F.sum(name).alias(f"{name}_sum") for name in MEASURES],
+        *[F.count(name).alias(f"{name}_n") for name in MEASURES],
         F.count(F.lit(1)).alias("n"),
     )
 
 
+def add_partials(partials: DataFrame) -> DataFrame:
+    """One row per group from partial aggregates of several sets of rides."""
+    values = [c for c in partials.columns if c not in GROUP]
+    return partials.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in values])
+
+
+def combined_aggregates(partials: DataFrame) -> DataFrame:
+    """The means of each group from its counts and sums."""
+    means = [F.try_divide(f"{name}_sum", f"{name}_n").alias(f"avg_{name}") for name in MEASURES]
+    return partials.select(*GROUP, *means, "n")
+
+
 def split_aggregates(combined: DataFrame) -> dict[str, DataFrame]:
     """The three metric tables from the combined aggregate."""
     s = F.col("_set")
@@ -93,7 +102,7 @@ def refresh_ride_metrics(spark: SparkSession, paths: RefreshPaths, rides: DataFr
         rides = read_table(spark, paths.rides, paths.input_format, merge_schema=paths.input_format == "parquet")
     overwrite_table(with_calendar_columns(rides), paths.table("enriched_rides"), paths.output_format)
 
-    combined = combined_aggregates(rides).persist(StorageLevel.MEMORY_AND_DISK)
+    combined = combined_aggregates(partial_aggregates(rides)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         tables = split_aggregates(combined)
         overwrite_table(tables["city_metrics"], paths.table("city_metrics"), paths.output_format)
