@@ -47,35 +47,65 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType(), True)])
 
 
-def parse_payload(
-    value_col: Column, wire_schema: T.StructType = RIDE_WIRE_SCHEMA, numbers_as_text: bool = True
-) -> Column:
-    """The payload as a struct of the wire schema that carries the corrupt column.
+def _bind(value: Column, use) -> Column:
+    """``use(value)`` with the value worked out once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    Text and float fields are parsed as VARIANT first, which keeps their JSON
-    type: ``from_json`` would turn an object or ``true`` into text. A field of
-    the wrong type sets the corrupt column, like a syntax error.
-    """
+
+def _parse_carefully(value_col: Column, wire_schema: T.StructType, numbers_as_text: bool) -> Column:
+    """The payload by the JSON types of its text and float fields, read as VARIANT, which keeps them."""
+    text = value_col.cast("string")
     loose = [isinstance(f.dataType, (T.StringType, T.FloatType)) for f in wire_schema]
-    fields = [T.StructField(f.name, T.VariantType() if v else f.dataType) for f, v in zip(wire_schema, loose)]
-    parsed = F.from_json(value_col.cast("string"), _with_corrupt(T.StructType(fields)), JSON_OPTIONS)
+    types = [T.StructField(f.name, T.VariantType() if v else f.dataType) for f, v in zip(wire_schema, loose)]
+    texts = [f for f in wire_schema if isinstance(f.dataType, T.StringType)]
+    both = F.struct(
+        F.from_json(text, _with_corrupt(T.StructType(types)), JSON_OPTIONS).alias("typed"),
+        F.from_json(text, T.StructType(texts), JSON_OPTIONS).alias("texts"),
+    )
 
-    def typed(row: Column) -> Column:
+    def checked(rows: Column) -> Column:
         fits, columns = F.lit(True), []
         for field, variant in zip(wire_schema, loose):
-            value = row.getField(field.name)
+            value = rows["typed"][field.name]
             if variant:
-                kind, text = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
+                kind, content = F.schema_of_variant(value), F.try_variant_get(value, "$", "string")
                 is_text = isinstance(field.dataType, T.StringType)
-                string_fits = (kind == "STRING") & (F.lit(True) if is_text else text.isin(*_NOT_FINITE))
+                string_fits = (kind == "STRING") & (F.lit(True) if is_text else content.isin(*_NOT_FINITE))
                 number_fits = kind.rlike(f"^{_NUMBERS}$") if numbers_as_text or not is_text else F.lit(False)
                 fits = fits & F.coalesce((kind == "VOID") | string_fits | number_fits, F.lit(True))
-                value = text if is_text else text.try_cast(field.dataType)
+                value = rows["texts"][field.name] if is_text else content.try_cast(field.dataType)
             columns.append(value.alias(field.name))
-        corrupt = F.coalesce(row.getField(CORRUPT_COLUMN), F.when(~fits, F.lit("misfit")))
-        return F.when(row.isNotNull(), F.struct(*columns, corrupt.alias(CORRUPT_COLUMN)))
+        corrupt = F.coalesce(rows["typed"][CORRUPT_COLUMN], F.when(~fits, F.lit("misfit")))
+        return F.struct(*columns, corrupt.alias(CORRUPT_COLUMN))
 
-    return F.get(F.transform(F.array(parsed), typed), F.lit(0))
+    return _bind(both, checked)
+
+
+def parse_payload(
+    value_col: Column, wire_schema: T.StructType = RIDE_WIRE_SCHEMA, numbers_as_text: bool = True
+) -> Column:
+    """The payload as a struct of the wire schema that carries the corrupt column.
+
+    One plain parse settles almost every payload. It turns an object, an array
+    or ``true`` in a text field into text, though, and rejects "NaN", so those
+    that it rejects or that hold such text are read again for the JSON types of
+    their fields. A field of the wrong type sets the corrupt column, like a
+    syntax error.
+    """
+    parsed = F.from_json(value_col.cast("string"), _with_corrupt(wire_schema), JSON_OPTIONS)
+    unsure = r"^([{\[]|true$|false$)" if numbers_as_text else r"^([{\[0-9-]|true$|false$)"
+
+    def settled(row: Column) -> Column:
+        doubtful = row[CORRUPT_COLUMN].isNotNull()
+        for field in wire_schema:
+            if isinstance(field.dataType, T.StringType):
+                doubtful = doubtful | F.coalesce(row[field.name].rlike(unsure), F.lit(False))
+            elif isinstance(field.dataType, T.FloatType):
+                doubtful = doubtful | F.coalesce(F.abs(row[field.name]) == float("inf"), F.lit(False))
+        careful = F.when(doubtful, _parse_carefully(value_col, wire_schema, numbers_as_text)).otherwise(row)
+        return F.when(row.isNotNull(), careful)
+
+    return _bind(parsed, settled)
 
 
 def is_accepted(parsed: Column, value_col: Column | None = None) -> Column:

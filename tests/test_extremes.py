@@ -67,6 +67,12 @@ def test_container_of_many_alike_records_is_decoded():
     assert len(decode_container(data)) == 2000
 
 
+def test_long_whole_numbers_keep_their_digits_as_text(spark):
+    digits = "12345678901234567890" * 3
+    payloads = [f'{{"ride_id": {digits}}}', f'{{"ride_id": {digits}, "city": "{{", "fare_usd": "NaN"}}', f'{{"ride_id": {digits}, "city": {{}}}}']
+    assert [r.ride_id for r in decode_rides(_messages(spark, [p.encode() for p in payloads])).collect()] == [digits] * 2
+
+
 @pytest.mark.parametrize("files", [1, 5])
 def test_stream_dedup_follows_event_time(spark, tmp_path, files):
     """However the rides are split: repeats within the hour go, later ones stay, and late rides are kept."""

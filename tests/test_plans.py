@@ -10,7 +10,7 @@ import pytest
 
 from ridelake.functions.json_codec import decode_rides
 from ridelake.operators import metrics, serving
-from ridelake.plans.refresh import combined_aggregates
+from ridelake.plans.refresh import combined_aggregates, partial_aggregates
 from ridelake.sources.topics import read_topic
 
 
@@ -56,10 +56,11 @@ def test_json_decode_stays_in_the_jvm(spark, sf001):
     msgs = read_topic(spark, os.path.join(sf001, "ride_messages.parquet"))
     p = plan(decode_rides(msgs))
     assert "ArrowEvalPython" not in p and "BatchEvalPython" not in p
-    assert p.count("from_json") == 1
+    # Filters and projections reuse the parsed struct: only the generator's argument holds a parse.
+    assert [line.split(":")[0] for line in p.splitlines() if "from_json" in line] == ["Arguments"]
 
 
 def test_refresh_aggregates_scan_once(bronze):
-    p = plan(combined_aggregates(bronze))
+    p = plan(combined_aggregates(partial_aggregates(bronze)))
     scans = re.findall(r"^\(\d+\) Scan parquet", p, flags=re.MULTILINE)
     assert len(scans) == 1 and "Expand" in p
