@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelake.functions.json_codec import encode_ride_json
-from ridelake.sources.topics import write_topic
+from ridelake.sources.topics import TopicSource, write_kafka, write_topic
 
 
 def ride_json_messages(rides: DataFrame) -> DataFrame:
@@ -29,12 +29,18 @@ def replay_messages(stored: DataFrame) -> DataFrame:
     return stored.select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"))
 
 
-def publish(messages: DataFrame, path: str, topic: str, num_partitions: int = 8) -> None:
-    """Append messages to an offline topic folder in one batch."""
-    write_topic(messages, path, topic, num_partitions=num_partitions)
+def publish(messages: DataFrame, target: TopicSource | str, topic: str, num_partitions: int | None = None) -> None:
+    """Send messages in one batch: to Kafka if the target says so, else to an offline topic folder."""
+    target = TopicSource(target) if isinstance(target, str) else target
+    if target.fmt == "kafka":
+        write_kafka(messages, topic, target.options)
+    else:
+        write_topic(messages, target.path, topic, num_partitions=num_partitions)
 
 
-def publish_stream(messages: DataFrame, path: str, topic: str, checkpoint: str, num_partitions: int = 8, trigger=None):
+def publish_stream(
+    messages: DataFrame, target: TopicSource | str, topic: str, checkpoint: str, num_partitions: int | None = None, trigger=None
+):
     """Publish a stream of messages: each micro-batch is appended as a batch.
 
     A micro-batch replayed after a crash is appended again (at-least-once),
@@ -43,7 +49,7 @@ def publish_stream(messages: DataFrame, path: str, topic: str, checkpoint: str,
     from ridelake.streaming.runner import trigger_options
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        write_topic(batch, path, topic, num_partitions=num_partitions)
+        publish(batch, target, topic, num_partitions)
 
     return (
         messages.writeStream.foreachBatch(write)
@@ -53,7 +59,9 @@ def publish_stream(messages: DataFrame, path: str, topic: str, checkpoint: str,
     )
 
 
-def publish_avro(rides: DataFrame, path: str, topic: str, framing: str = "bare", num_partitions: int = 8) -> int:
+def publish_avro(
+    rides: DataFrame, target: TopicSource | str, topic: str, framing: str = "bare", num_partitions: int | None = None
+) -> int:
     """Publish every complete ride as Avro; return how many rows could not be encoded.
 
     A ride with a NULL field cannot be encoded (no Avro field is nullable).
@@ -71,7 +79,7 @@ def publish_avro(rides: DataFrame, path: str, topic: str, framing: str = "bare",
     messages = observed.where(complete_ride()).select(
         F.lit(None).cast("binary").alias("key"), encode_rides(framing).alias("value")
     )
-    write_topic(messages, path, topic, num_partitions=num_partitions)
+    publish(messages, target, topic, num_partitions)
     skipped = int(seen.get.get("not_encodable", 0))
     if skipped:
         logging.getLogger(__name__).warning("%d rides with NULL fields were not published to %s", skipped, topic)

@@ -190,35 +190,34 @@ def write_topic(
     messages: DataFrame,
     path: str,
     topic: str,
-    num_partitions: int = 8,
+    num_partitions: int | None = None,
     key_col: str = "key",
 ) -> None:
     """Append messages (``key``, ``value`` and optional ``headers``) to an envelope folder.
 
-    Messages are hash-partitioned by key into ``num_partitions`` tasks, and
-    each task is one topic partition, so offsets are numbered inside the
-    task from ``monotonically_increasing_id`` -- no global window, sort or
-    collect. Keyless messages are spread by a hash of their value. Offsets
-    continue after those already in the folder; the timestamp is the
-    write time, as a broker would stamp it.
+    Each task writes its rows as one topic partition, without a shuffle, and
+    numbers them itself. With ``num_partitions`` messages are first dealt out
+    by key, so that those of one key stay in order; keyless ones are spread
+    evenly. Offsets continue after those already in the folder; the timestamp
+    is the write time, as a broker would stamp it.
     """
     spark = messages.sparkSession
     cols = set(messages.columns)
     headers = F.col("headers") if "headers" in cols else F.lit(None).cast(ENVELOPE_SCHEMA["headers"].dataType)
     key = F.col(key_col).cast("binary") if key_col in cols else F.lit(None).cast("binary")
-    route = F.coalesce(key, F.col("value"), F.lit(b""))
-    placed = (
-        messages.select(key.alias("key"), F.col("value").cast("binary").alias("value"), headers.alias("headers"))
-        .repartition(num_partitions, F.xxhash64(route))
-        .select(
-            "*",
-            F.spark_partition_id().alias("partition"),
-            (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_INDEX_MASK))).alias("_local"),
-        )
+    placed = messages.select(key.alias("key"), F.col("value").cast("binary").alias("value"), headers.alias("headers"))
+    if num_partitions:
+        # The row's place in its task spreads keyless messages, and gives the same again if the task is run anew.
+        route = F.when(F.col("key").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("key"))
+        placed = placed.repartition(num_partitions, route)
+    placed = placed.select(
+        "*",
+        F.spark_partition_id().alias("partition"),
+        F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_INDEX_MASK)).alias("_local"),
     )
     bases = _next_offsets(spark, path)
     if bases is not None:
-        placed = placed.join(F.broadcast(bases), on="partition", how="left")
+        placed = placed.join(bases, on="partition", how="left")
         offset = F.coalesce(F.col("_base"), F.lit(0)) + F.col("_local")
     else:
         offset = F.col("_local")

@@ -2,10 +2,10 @@
 
 A streaming ``groupBy`` keeps one state row per group in the state store;
 each micro-batch emits only the groups it changed (update mode). The
-changed rows are written as a changelog: batch ``n`` goes to
-``<path>/_batch=<n>`` with an overwrite of that folder, so a replayed batch
-is idempotent. The standing result is the newest row per key, read while the
-stream runs or after it stops. Nothing is dropped for lateness: there is no
+changed rows are written as a changelog, one part of a shared table per batch,
+and a batch that runs again is left out. The standing result is the newest row
+per key, read while the stream runs or after it stops. Compaction replaces the
+parts so far by one with the newest rows, in one step. Nothing is dropped for lateness: there is no
 watermark unless one is asked for, so the result does not depend on how
 the input is split into micro-batches.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from ridelake.operators import metrics
+from ridelake.sources.shared_table import SharedTable, commit, once_per_batch
 from ridelake.streaming.runner import trigger_options
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -71,11 +72,8 @@ def hourly_windows(rides: DataFrame) -> DataFrame:
     )
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
-
-    return write
+def _changelog(path: str) -> SharedTable:
+    return SharedTable(path, "changes")
 
 
 def start_standing_aggregate(
@@ -85,10 +83,16 @@ def start_standing_aggregate(
     trigger: str | None = None,
     query_name: str | None = None,
 ):
-    """Run a streaming aggregate in update mode into a changelog folder."""
+    """Run a streaming aggregate in update mode into the changelog at ``path``."""
+    log = _changelog(path)
+
+    def write(batch: DataFrame, part: str) -> None:
+        number = F.lit(int(part.rsplit("-", 1)[1]))
+        commit(batch.sparkSession, [(log, log.write(batch.withColumn("_batch", number.cast("long")), part))])
+
     writer = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(changelog_writer(path))
+        .foreachBatch(once_per_batch("batch", [log], write))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger_options(trigger))
     )
@@ -97,58 +101,33 @@ def start_standing_aggregate(
     return writer.start()
 
 
-def _snapshots(path: str) -> str:
-    return f"{path}_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
-    from pyspark.errors import AnalysisException
-
-    try:
-        snaps = spark.read.parquet(_snapshots(path))
-        upto = snaps.agg(F.max("_upto")).first()[0]
-    except AnalysisException:
-        return None
-    if upto is None:
-        return None
-    return upto, snaps.where(F.col("_upto") == upto).drop("_upto").withColumn("_batch", F.lit(upto).cast("long"))
-
-
 def _newest(log: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in log.columns if c != "_batch"]
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_row"))
-    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def read_standing(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row per key: the latest snapshot plus the batches after it.
+    """The newest row per key, ``_batch`` included.
 
     ``max_by`` keeps one candidate per key in each task before the shuffle,
     so a hot key costs no more than a cold one.
     """
-    log = spark.read.parquet(path)
-    snap = _latest_snapshot(spark, path)
-    if snap is not None:
-        upto, rows = snap
-        log = log.where(F.col("_batch") > upto).unionByName(rows.select(*log.columns))
-    return _newest(log, keys)
+    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*log.columns), "_batch").alias("_row"))
+    return newest.select(*[F.col(f"_row.{c}").alias(c) for c in log.columns])
+
+
+def read_standing(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """The newest row per key, from the parts that make up the changelog now."""
+    return _newest(_changelog(path).read(spark).drop("part"), keys).drop("_batch")
 
 
 def compact_standing(spark: SparkSession, path: str, keys: list[str]) -> int:
-    """Write the standing result as a snapshot covering every batch so far.
+    """Replace the changelog so far by the newest row per key; returns how many parts that took in.
 
-    Readers then skip the batch folders the snapshot covers, so reading
-    costs one row per key plus the newer batches, however long the stream
-    has run. Batch folders are left in place; once a snapshot exists, those
-    at or below its ``_upto`` value are no longer read and may be removed.
-    Returns the last batch covered.
+    Readers then open one part plus those of newer batches, however long the
+    stream has run. If it breaks off, nothing has changed.
     """
-    upto = spark.read.parquet(path).agg(F.max("_batch")).first()[0]
-    standing = read_standing(spark, path, keys)
-    standing.withColumn("_upto", F.lit(upto).cast("long")).write.mode("append").partitionBy("_upto").parquet(
-        _snapshots(path)
-    )
-    return int(upto)
+    log = _changelog(path)
+    parts = log.parts(spark)
+    if len(parts) > 1:
+        merged = log.write(_newest(log.read(spark, parts).drop("part"), keys))
+        commit(spark, [(log, merged)], [(log, part) for part in parts])
+    return len(parts)
 
 
 DAY_MS = 86_400_000

@@ -129,11 +129,12 @@ def test_compaction_then_more_batches(spark, ride_topic, tmp_path):
         live.start_standing_aggregate(aggregate(stream), out, cp).awaitTermination()
 
     run()
-    upto = live.compact_standing(spark, out, keys)
+    assert live.compact_standing(spark, out, keys) == 2
     assert _bag(live.read_standing(spark, out, keys)) == _bag(aggregate(decode_rides(topics.read_topic(spark, topic))))
     late.repartition(2).write.mode("append").parquet(topic)
     run()
-    assert spark.read.parquet(out).agg(F.max("_batch")).first()[0] > upto
+    # The compacted part and the two later batches are all that readers open.
+    assert live.compact_standing(spark, out, keys) == 3
     want = aggregate(decode_rides(topics.read_topic(spark, topic)))
     assert _bag(live.read_standing(spark, out, keys)) == _bag(want.select(*live.read_standing(spark, out, keys).columns))
 
