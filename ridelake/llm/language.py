@@ -119,15 +119,11 @@ def document_frequencies(documents: DataFrame, text: str = "text") -> tuple[int,
                 [pa.array(np.append(used, -1)), pa.array(np.append(seen[used], rows))], ["feature", "n"]
             )
 
-    counted = documents.select(text).mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n")).collect()
+    counted = documents.select(text).mapInArrow(count, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    feature, n = counted["feature"].to_numpy(), counted["n"].to_numpy()
     frequencies = np.zeros(FEATURES)
-    total = 0
-    for feature, n in counted:
-        if feature < 0:
-            total = n
-        else:
-            frequencies[feature] = n
-    return total, frequencies
+    frequencies[feature[feature >= 0]] = n[feature >= 0]
+    return int(n[feature < 0].sum()), frequencies
 
 
 def _sample(labelled: DataFrame, size: int, text: str, language: str) -> list[tuple[str, np.ndarray, np.ndarray]]:
@@ -160,22 +156,23 @@ def _train(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str],
     """FTRL-proximal over the sample; every fifth document is kept for the temperature."""
     k, step, smooth = len(languages), 2.0, 1.0
     z, n = np.zeros((FEATURES + 1, k)), np.zeros((FEATURES + 1, k))
-    examples = []
-    for name, found, share in rows:
-        used = np.append(found, np.int32(FEATURES))
+
+    def example(row: tuple[str, np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, int]:
+        """Made when needed, as all of them at once would take more memory than the sample."""
+        name, found, share = row
         parts = np.append(share * idf[found] * 100, 1.0).astype(np.float32)  # the last feature is the bias
-        examples.append((used, parts, languages.index(name)))
+        return np.append(found, np.int32(FEATURES)), parts, languages.index(name)
 
     def weights(at: np.ndarray | slice) -> np.ndarray:
         pull = np.sign(z[at]) * np.maximum(np.abs(z[at]) - l1, 0)
         return -pull / ((smooth + np.sqrt(n[at])) / step + l2)
 
     order = np.random.default_rng(5)
-    kept_out = examples[::5] if len(examples) >= 50 else examples
-    learned = [e for i, e in enumerate(examples) if i % 5] if len(examples) >= 50 else examples
+    kept_out = rows[::5] if len(rows) >= 50 else rows
+    learned = [row for i, row in enumerate(rows) if i % 5] if len(rows) >= 50 else rows
     for _ in range(passes):
         for i in order.permutation(len(learned)):
-            used, parts, label = learned[i]
+            used, parts, label = example(learned[i])
             now = weights(used)
             error = softmax(parts @ now)
             error[label] -= 1
@@ -184,8 +181,8 @@ def _train(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: list[str],
             z[used] += gradient - sigma * now
             n[used] += gradient**2
     final = weights(slice(None))
-    scores = np.array([parts @ final[used] for used, parts, _ in kept_out]).reshape(-1, k)
-    labels = np.array([label for *_, label in kept_out], dtype=np.int64)
+    scores = np.array([parts @ final[used] for used, parts, _ in map(example, kept_out)]).reshape(-1, k)
+    labels = np.array([languages.index(name) for name, *_ in kept_out], dtype=np.int64)
     grid = np.geomspace(0.05, 20, 60)
     losses = [-np.log(softmax(scores / t)[np.arange(len(labels)), labels] + 1e-12).mean() for t in grid]
     return LanguageModel(languages, final[:-1] * idf[:, None] * 100, final[-1], float(grid[int(np.argmin(losses))]))
