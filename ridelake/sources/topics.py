@@ -9,7 +9,6 @@ downstream is shared.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,10 +33,11 @@ class TopicSource:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def _stream_path(path: str) -> str:
-    """A file stream needs a folder or a glob; a single file becomes a glob."""
-    local = path.removeprefix("file:")
-    if os.path.isfile(local) and not path.endswith("]"):
+def _stream_path(spark: SparkSession, path: str) -> str:
+    """A file stream needs a folder or a glob; a single file, in whatever store, becomes a glob."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(target) and store.getFileStatus(target).isFile():
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -85,7 +85,7 @@ def stream_topic(
         reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
     if max_bytes_per_trigger:
         reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
-    stream = reader.load(_stream_path(src.path)).select(*ENVELOPE_COLUMNS)
+    stream = reader.load(_stream_path(spark, src.path)).select(*ENVELOPE_COLUMNS)
     return stream.repartition(min_partitions) if min_partitions else stream
 
 
