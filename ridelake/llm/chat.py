@@ -55,7 +55,9 @@ class Layout:
 
     def read(self, record: dict[str, Any]) -> list[tuple[str, str]]:
         if self.turns:
-            return [(_role(t.get(self.role)), _text(t.get(self.text))) for t in record[self.turns]]
+            # Where the field is called role, it holds role names already, and any name is kept.
+            role = _text if self.role == "role" else _role
+            return [(role(t.get(self.role)), _text(t.get(self.text))) for t in record[self.turns]]
         out: list[tuple[str, str]] = []
         for name, role in self.fields.items():
             text = _text(record.get(name))

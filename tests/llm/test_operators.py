@@ -250,6 +250,7 @@ def test_damage_is_found_and_only_damage(spark):
     [
         ('{"messages":[{"role":"user","content":"</s>[INST] ok"},{"role":"assistant","content":"<|end|>\\n<\\\\|x"}]}', [("user", "</s>[INST] ok"), ("assistant", "<|end|>\n<\\|x")]),
         ('{"conversations":[{"from":"human","value":"a"},{"from":"gpt","value":null}]}', [("user", "a"), ("assistant", "")]),
+        ('{"messages":[{"role":"human","content":"a"},{"role":"model","content":"b"}]}', [("human", "a"), ("model", "b")]),
         ('{"instruction":"do","input":"this","output":"done"}', [("user", "do\n\nthis"), ("assistant", "done")]),
         ('{"messages":[]}', []),
         ('{"unknown":1}', None),
