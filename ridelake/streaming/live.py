@@ -13,6 +13,7 @@ the input is split into micro-batches.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,12 +134,18 @@ def compact_standing(spark: SparkSession, path: str, keys: list[str]) -> int:
 DAY_MS = 86_400_000
 
 
+#: The seen ids of a group are remembered on so many shelves, each read and written as a whole.
+SHELVES = 64
+
+
 class SeenRides(StatefulProcessor):
     """Lets a ride pass unless its id was seen within ``delay`` of its start time.
 
     Start times are remembered as the first and last one of every stretch of
     ``delay`` length, so a much used id costs one entry a stretch. Ids are
-    handled in groups, as each call from Spark costs more than a look at the state.
+    handled in groups, and a micro-batch reads and writes each shelf of a group
+    once at most, as every call from Spark and every look at its state costs
+    more than the comparison itself.
     """
 
     def __init__(self, delay: dt.timedelta):
@@ -146,16 +153,17 @@ class SeenRides(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
-        self.seen = handle.getMapState("seen", "ride_id string, stretch bigint", "first bigint, last bigint, read_at bigint")
+        # JSON: ride id to stretch to first start, last start and time of reading.
+        self.seen = handle.getMapState("seen_rides", "shelf int", "rides string")
 
-    def _is_repeat(self, ride_id: str, start: int, read_at: int) -> bool:
+    def _is_repeat(self, stretches: dict[str, list[int]], start: int, read_at: int) -> bool:
         stretch = start // self.delay
-        here = self.seen.getValue((ride_id, stretch))
-        first, last = (min(start, here[0]), max(start, here[1])) if here else (start, start)
-        self.seen.updateValue((ride_id, stretch), (first, last, read_at))
+        here = stretches.get(str(stretch))
         if here:
+            stretches[str(stretch)] = [min(start, here[0]), max(start, here[1]), read_at]
             return True
-        before, after = self.seen.getValue((ride_id, stretch - 1)), self.seen.getValue((ride_id, stretch + 1))
+        before, after = stretches.get(str(stretch - 1)), stretches.get(str(stretch + 1))
+        stretches[str(stretch)] = [start, start, read_at]
         return bool(before and start - before[1] <= self.delay or after and after[0] - start <= self.delay)
 
     def handleInputRows(self, key, rows, timerValues):
@@ -163,17 +171,31 @@ class SeenRides(StatefulProcessor):
 
         arrived = pd.concat(list(rows)).sort_values(["timestamp", "partition", "offset"])
         # Of rides alike in id and start time only the first can be new.
-        arrived = arrived.drop_duplicates(["ride_id", "start_micros"])
+        arrived = arrived.drop_duplicates(["ride_id", "start_micros"]).reset_index(drop=True)
         read_at = int(arrived["read_at"].max().timestamp() * 1000)
-        fresh = [not self._is_repeat(r, int(s), read_at) for r, s in zip(arrived["ride_id"], arrived["start_micros"])]
+        fresh = [False] * len(arrived)
+        for shelf, places in arrived.groupby("shelf").indices.items():
+            name = (int(shelf),)
+            known = self.seen.getValue(name)
+            rides = json.loads(known[0]) if known else {}
+            some = arrived.iloc[places]
+            for place, ride_id, start in zip(places, some["ride_id"], some["start_micros"].tolist()):
+                fresh[place] = not self._is_repeat(rides.setdefault(ride_id, {}), start, read_at)
+            self.seen.updateValue(name, (json.dumps(rides),))
         self.handle.registerTimer((read_at // DAY_MS + 1) * DAY_MS)
-        yield arrived[fresh].drop(columns=["id_group", "start_micros", "read_at", "timestamp", "partition", "offset"])
+        yield arrived[fresh].drop(columns=["id_group", "shelf", "start_micros", "read_at", "timestamp", "partition", "offset"])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         """Forget what was last seen before the end of the day for which the timer was set."""
         expired = expiredTimerInfo.getExpiryTimeInMs()
-        for entry in [name for name, value in self.seen.iterator() if value[2] < expired]:
-            self.seen.removeKey(entry)
+        for name in list(self.seen.keys()):
+            rides = json.loads(self.seen.getValue(name)[0])
+            left = {i: {s: v for s, v in stretches.items() if v[2] >= expired} for i, stretches in rides.items()}
+            left = {i: stretches for i, stretches in left.items() if stretches}
+            if left:
+                self.seen.updateValue(name, (json.dumps(left),))
+            else:
+                self.seen.removeKey(name)
         return iter([])
 
     def close(self) -> None:
@@ -203,6 +225,7 @@ def drop_repeated_rides(
     timed = rides.where(known).withColumns(
         {
             "id_group": F.pmod(F.xxhash64("ride_id"), F.lit(id_groups)),
+            "shelf": F.pmod(F.hash("ride_id"), F.lit(SHELVES)),
             "start_micros": F.unix_micros("start_time"),
             "read_at": F.current_timestamp(),
         }

@@ -98,3 +98,31 @@ def test_stream_dedup_follows_event_time(spark, tmp_path, files):
     left = [(r.ride_id, r.start_time and (r.start_time - start) // dt.timedelta(minutes=1)) for r in spark.read.parquet(str(tmp_path / "out")).collect()]
     want = [("a", 9000), ("b", 9000), ("a", 9180), ("a", 10), ("a", 131), (None, 5), (None, 5), ("c", None)]
     assert sorted(left, key=str) == sorted(want, key=str)
+
+
+def test_stream_dedup_looks_at_its_state_a_bounded_number_of_times():
+    """However many rides a micro-batch brings."""
+    import pandas as pd
+
+    from ridelake.streaming.live import SHELVES, SeenRides
+
+    class State(dict):
+        calls = 0
+
+        def getValue(self, name):
+            self.calls += 1
+            return self.get(name)
+
+        def updateValue(self, name, value):
+            self.calls += 1
+            self[name] = value
+
+    state = State()
+    handle = type("Handle", (), {"getMapState": lambda *_: state, "registerTimer": lambda *_: None})()
+    seen = SeenRides(dt.timedelta(hours=1))
+    seen.init(handle)
+    n = 5000
+    rides = pd.DataFrame({"ride_id": [f"r{k}" for k in range(n)], "start_micros": range(n), "shelf": [k % SHELVES for k in range(n)]})
+    rides = rides.assign(id_group=0, read_at=pd.Timestamp("2024-01-01"), timestamp=pd.Timestamp("2024-01-01"), partition=0, offset=range(n))
+    assert [len(next(seen.handleInputRows((0,), iter([rides.assign(start_micros=rides.start_micros + k)]), None))) for k in (0, 1)] == [n, 0]
+    assert state.calls <= 4 * SHELVES
