@@ -139,6 +139,47 @@ def test_near_copies_within_a_templated_family_are_found(spark):
     assert {r.doc_id: r.class_id for r in rows} == {i: i // 2 * 2 for i in range(200)}
 
 
+def test_near_copies_among_less_alike_texts_are_found(spark):
+    template, texts = " ".join(_prose(1, 500)), []
+    for s in range(60):
+        own = _prose(1000 + s, 120)
+        texts += [f"{template} {' '.join(own)}", f"{template} {' '.join([*own[:105], *_prose(2000 + s, 15)])}"]
+    rows = near_copies.group_near_copies(_docs(spark, [*texts, *(f"other{s}" for s in range(1000))])).where("doc_id < 120").collect()
+    assert {r.doc_id: r.class_id for r in rows} == {i: i // 2 * 2 for i in range(120)}
+
+
+def _edited(words: list[str], edits: int, name: str) -> str:
+    """The text with single words replaced by new ones, evenly spread."""
+    words, step = list(words), len(words) // edits
+    for i in range(edits):
+        words[i * step + random.Random(f"{name}{i}").randrange(step - 5)] = f"{name}x{i}"
+    return " ".join(words)
+
+
+def test_copies_that_are_alike_to_one_text_only_are_found(spark):
+    base = _prose(1, 400)
+    texts = [*(_edited(base, 4, f"own{k}") for k in range(400)), " ".join(base)]
+    others = [" ".join(_prose(9000 + k, 30)) for k in range(3000)]
+    rows = near_copies.group_near_copies(_docs(spark, [*texts, *others])).where("doc_id <= 400").collect()
+    assert {r.class_id for r in rows} == {0}
+
+
+def test_classes_joined_in_a_bucket_match_all_pairs():
+    weights = np.random.default_rng(1).uniform(1, 7, 1 << near_copies.SLOT_BITS).astype(np.float32)
+    base = _prose(1, 120)
+    texts = pa.array([*(_edited(base, 1 + k % 6, f"own{k}") for k in range(60)), "a b", " ".join(base * 2)])
+    n = len(texts)
+    i, j = np.triu_indices(n, 1)
+    alike = near_copies.similarity(texts.take(pa.array(i)), texts.take(pa.array(j)), weights) >= near_copies.LEAST_SIMILARITY
+    want = np.arange(n)
+    for _ in range(n):
+        for a, b in zip(i[alike], j[alike], strict=True):
+            want[a] = want[b] = min(want[a], want[b])
+    everyone = np.arange(n)
+    got = near_copies.joined_classes(near_copies.packed_shingles(texts), everyone, everyone, everyone, weights)
+    assert 1 < len(set(want)) < n and (got == want).all()
+
+
 def test_draws_agree_as_often_as_texts_are_alike():
     rng, shares = random.Random(1), []
     weights = np.random.default_rng(2).uniform(1, 8, 1 << near_copies.SLOT_BITS).astype(np.float32)
