@@ -136,7 +136,7 @@ def test_near_copies_within_a_templated_family_are_found(spark):
     alike = near_copies.similarity(first, pa.array(texts[1:]), weights)
     assert alike[0] > 0.85 and 0.6 < alike[1:].min() and alike[1:].max() < 0.8
     rows = near_copies.group_near_copies(docs).where("doc_id < 200").collect()
-    assert {r.doc_id: r.class_id for r in rows} == {i: i // 2 * 2 for i in range(200)}
+    assert {r.doc_id: r.class_id for r in rows} == dict.fromkeys(range(200), 0)  # plainly, all are alike to 0.89
 
 
 def test_near_copies_among_less_alike_texts_are_found(spark):
@@ -170,7 +170,7 @@ def test_classes_joined_in_a_bucket_match_all_pairs():
     texts = pa.array([*(_edited(base, 1 + k % 6, f"own{k}") for k in range(60)), "a b", " ".join(base * 2)])
     n = len(texts)
     i, j = np.triu_indices(n, 1)
-    alike = near_copies.similarity(texts.take(pa.array(i)), texts.take(pa.array(j)), weights) >= near_copies.LEAST_SIMILARITY
+    alike = np.maximum(*near_copies.similarities(texts.take(pa.array(i)), texts.take(pa.array(j)), weights)) >= near_copies.LEAST_SIMILARITY
     want = np.arange(n)
     for _ in range(n):
         for a, b in zip(i[alike], j[alike], strict=True):
@@ -180,6 +180,15 @@ def test_classes_joined_in_a_bucket_match_all_pairs():
     assert 1 < len(set(want)) < n and (got == want).all()
 
 
+def test_edited_copies_in_a_large_group_are_found(spark):
+    """However many copies a text has, and however little its shingles weigh for that."""
+    base = _prose(1, 400)
+    texts = [" ".join(base), *(_edited(base, 6, f"own{k}") for k in range(400))]
+    others = [" ".join(_prose(9000 + k, 30)) for k in range(3000)]
+    rows = near_copies.group_near_copies(_docs(spark, [*texts, *others])).where("doc_id <= 400").collect()
+    assert {r.class_id for r in rows} == {0}
+
+
 def test_draws_agree_as_often_as_texts_are_alike():
     rng, shares = random.Random(1), []
     weights = np.random.default_rng(2).uniform(1, 8, 1 << near_copies.SLOT_BITS).astype(np.float32)
