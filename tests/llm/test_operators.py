@@ -160,8 +160,10 @@ def test_copies_that_are_alike_to_one_text_only_are_found(spark):
     base = _prose(1, 400)
     texts = [*(_edited(base, 4, f"own{k}") for k in range(400)), " ".join(base)]
     others = [" ".join(_prose(9000 + k, 30)) for k in range(3000)]
-    rows = near_copies.group_near_copies(_docs(spark, [*texts, *others])).where("doc_id <= 400").collect()
+    docs = _docs(spark, [*texts, *others])
+    rows = near_copies.group_near_copies(docs).where("doc_id <= 400").collect()
     assert {r.class_id for r in rows} == {0}
+    assert [r.doc_id for r in near_copies.drop_near_copies(docs).where("doc_id <= 400").collect()] == [0]
 
 
 def test_classes_joined_in_a_bucket_match_all_pairs():
