@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridelake.llm import bpe, chat, decontamination, fingerprints, fixity, graph, language, licenses, near_copies, pages, repeats
+from ridelake.llm.tables import saved
 
 DOCS = "doc_id long, text string, lang string, key string"
 
@@ -211,6 +212,17 @@ def test_components_of_chains_and_stars(spark):
     assert {r.node: r.root for r in rows} == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
 
 
+def test_no_step_is_taken_once_every_component_is_a_star(spark, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graph, "saved", lambda df, name: steps.append(name) or saved(df, name))
+    stars = [(1, 2), (3, 1), (1, 1), (4, 5), (5, 4)]
+    assert {r.node: r.root for r in graph.connected_components(spark.createDataFrame(stars, "u long, v long")).collect()} == {1: 1, 2: 1, 3: 1, 4: 4, 5: 4}
+    assert not steps
+    path = [(3, 1), (3, 2)]
+    assert {r.node: r.root for r in graph.connected_components(spark.createDataFrame(path, "u long, v long")).collect()} == {1: 1, 2: 1, 3: 1}
+    assert len(steps) == 1
+
+
 def test_edited_benchmark_items_are_found(spark):
     items = [" ".join(_prose(s, 40)) for s in range(6)]
     edited = items[1].split()
